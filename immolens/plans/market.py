@@ -238,7 +238,7 @@ def run_describe_numeric_sales(spark: SparkSession, landing_dir: str) -> DataFra
 
 # -- reference SQL (DuckDB dialect) ---------------------------------------------
 
-def _selection_cte(start=None, end=None, kind=None, pmin=None, pmax=None) -> str:
+def selection_cte(start=None, end=None, kind=None, pmin=None, pmax=None) -> str:
     cond = ["surface_reelle_bati > 0", "valeur_fonciere IS NOT NULL"]
     if start:
         cond.append(f"date_mutation >= DATE '{start}'")
@@ -263,25 +263,25 @@ selection AS (
 
 
 # Headline figures of 2024 sales.
-MARKET_KPIS_SQL = _selection_cte(**YEAR_2024) + """
+MARKET_KPIS_SQL = selection_cte(**YEAR_2024) + """
 SELECT count(*) AS nb_transactions, median(CAST(surface_reelle_bati AS DOUBLE)) AS surface_mediane,
        avg(prix_m2) AS prix_m2_moyen
 FROM selection
 """
 
 # Mean price per m² by department, 2024.
-MEAN_PRICE_BY_DEPT_SQL = _selection_cte(**YEAR_2024) + """
+MEAN_PRICE_BY_DEPT_SQL = selection_cte(**YEAR_2024) + """
 SELECT dept AS code, avg(prix_m2) AS prix_m2_moyen FROM selection GROUP BY 1 ORDER BY 1
 """
 
 # Sales and mean price per m² per department and property type, 2024.
-DEPT_PRICE_BY_TYPE_SQL = _selection_cte(**YEAR_2024) + """
+DEPT_PRICE_BY_TYPE_SQL = selection_cte(**YEAR_2024) + """
 SELECT dept AS code, type_local, count(*) AS nb_transactions, avg(prix_m2) AS prix_m2_moyen
 FROM selection GROUP BY 1, 2
 """
 
 # Exact box-plot figures per property type, 2024.
-PRICE_BOX_BY_TYPE_SQL = _selection_cte(**YEAR_2024) + """,
+PRICE_BOX_BY_TYPE_SQL = selection_cte(**YEAR_2024) + """,
 q AS (
     SELECT type_local, count(*) AS n, quantile_cont(prix_m2, 0.25) AS q1,
            quantile_cont(prix_m2, 0.5) AS median, quantile_cont(prix_m2, 0.75) AS q3
@@ -295,7 +295,7 @@ GROUP BY 1, 2, 3, 4, 5
 """
 
 # Department mean prices (2024) next to population.
-PRICE_VS_POPULATION_SQL = _selection_cte(**YEAR_2024) + f""",
+PRICE_VS_POPULATION_SQL = selection_cte(**YEAR_2024) + f""",
 pop AS ({ind.POPULATION_SQL}),
 means AS (SELECT dept AS code, avg(prix_m2) AS prix_m2_moyen FROM selection GROUP BY 1)
 SELECT m.code, m.prix_m2_moyen, p.population FROM means m LEFT JOIN pop p ON p.code = m.code
@@ -326,7 +326,7 @@ FROM summary ORDER BY code LIMIT 10 OFFSET 10
 """
 
 # First ten rows of the test selection.
-SELECTION_PREVIEW_SQL = _selection_cte(**TEST_SELECTION) + """
+SELECTION_PREVIEW_SQL = selection_cte(**TEST_SELECTION) + """
 SELECT nature_mutation, valeur_fonciere, code_postal, commune, type_local, surface_reelle_bati,
        nombre_pieces_principales, prix_m2, dept
 FROM selection
@@ -337,7 +337,7 @@ LIMIT 10
 """
 
 # The test selection without its id.
-MARKET_SELECTION_NO_ID_SQL = _selection_cte(**TEST_SELECTION) + """
+MARKET_SELECTION_NO_ID_SQL = selection_cte(**TEST_SELECTION) + """
 SELECT date_mutation, nature_mutation, valeur_fonciere, code_postal, commune, type_local,
        surface_reelle_bati, nombre_pieces_principales, prix_m2, dept
 FROM selection
@@ -360,7 +360,7 @@ FROM long GROUP BY 1
 """
 
 # Histogram of 2024 prices per m² over [500, 15000] with an automatic bin width.
-PRICE_HISTOGRAM_AUTO_SQL = _selection_cte(**YEAR_2024, pmin=500, pmax=15000) + """,
+PRICE_HISTOGRAM_AUTO_SQL = selection_cte(**YEAR_2024, pmin=500, pmax=15000) + """,
 x AS (SELECT prix_m2 AS x FROM selection WHERE prix_m2 BETWEEN 500 AND 15000),
 st AS (
     SELECT count(*) AS n, min(x) AS mn, max(x) AS mx, quantile_cont(x, 0.25) AS q1,
