@@ -90,17 +90,22 @@ def region_indicators_from_pages(pages: DataFrame) -> DataFrame:
 
 # -- listing pages -------------------------------------------------------------------
 
-def listing_cards(pages: DataFrame, base_url: str = LISTING_SITE) -> DataFrame:
-    """Adverts of listing pages, each crawl cut at its first page without cards.
+def parsed_listing_pages(pages: DataFrame) -> DataFrame:
+    """Listing pages fetched with status 200, parsed: ``page_id, crawl_id,
+    page_no, fetched_at, n_cards`` (all cards, bad ones included) and ``cards``."""
+    listing = pages.where((F.col("site") == "listings") & (F.col("http_status") == 200))
+    return extract_listing_cards(listing).join(
+        listing.select("page_id", "crawl_id", "page_no", "fetched_at"), on="page_id")
+
+
+def cards_from_parsed(parsed: DataFrame, base_url: str = LISTING_SITE) -> DataFrame:
+    """Adverts of parsed listing pages, each crawl cut at its first page without cards.
 
     A ``(crawl_id, page_no)`` fetched more than once counts by its latest
-    fetch. Cards are counted before bad ones are dropped; a card without a
-    price, an area or a link with an ``href`` is dropped. Price and area stay
-    text, cleaned of the euro sign, spaces and ``m²``.
+    fetch. A card without a price, an area or a link with an ``href`` is
+    dropped. Price and area stay text, cleaned of the euro sign, spaces and
+    ``m²``; the link gets the site prefix.
     """
-    listing = pages.where((F.col("site") == "listings") & (F.col("http_status") == 200))
-    parsed = extract_listing_cards(listing).join(
-        listing.select("page_id", "crawl_id", "page_no", "fetched_at"), on="page_id")
     w = Window.partitionBy("crawl_id", "page_no").orderBy(F.col("fetched_at").desc(),
                                                           F.col("page_id").desc())
     latest = parsed.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
@@ -121,6 +126,11 @@ def listing_cards(pages: DataFrame, base_url: str = LISTING_SITE) -> DataFrame:
         F.to_date("fetched_at").alias("run_date"))
 
 
+def listing_cards(pages: DataFrame, base_url: str = LISTING_SITE) -> DataFrame:
+    """Adverts of landed listing pages (see :func:`cards_from_parsed`)."""
+    return cards_from_parsed(parsed_listing_pages(pages), base_url)
+
+
 # -- jobs -----------------------------------------------------------------------
 
 def run_page_tables(spark: SparkSession, landing_dir: str) -> DataFrame:

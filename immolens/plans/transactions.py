@@ -81,37 +81,44 @@ ORDER BY 1
 """
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
-    """Clean, distinct, typed sale lines with a date, a value and a postal code.
-
-    Headers are normalised and the eight sale columns required. The date is
-    read day-first (or ISO). Lines equal in all eight columns -- parsed date,
-    other columns as raw text -- are kept once; then lines without a date,
-    a value or a postal code are dropped. Value and area lose white space and
-    read a decimal comma; the postal code regains its leading zeros. ``id`` is
-    a distinct 64-bit integer per line.
-    """
+def sale_keys(raw: DataFrame) -> DataFrame:
+    """The eight sale columns of a raw sales file: headers normalised (the job
+    fails naming any missing column), the date parsed day-first or ISO, the
+    other columns still raw text. Two lines are repeats when these agree."""
     df = normalize_headers(raw)
     require_columns(df, SALE_COLUMNS)
-    df = df.select(
-        parse_day_first("date_mutation").alias("date_mutation"),
-        *[F.col(c) for c in SALE_COLUMNS[1:]],
-    ).dropDuplicates()
-    typed = df.select(
+    return df.select(parse_day_first("date_mutation").alias("date_mutation"),
+                     *[F.col(c) for c in SALE_COLUMNS[1:]])
+
+
+def typed_sale_lines(keys: DataFrame) -> DataFrame:
+    """Drop lines without a date, a value or a postal code, then type them: value
+    and area lose white space and read a decimal comma, the postal code regains
+    its leading zeros, rooms become a whole number."""
+    typed = keys.select(
         F.col("date_mutation"),
         F.col("nature_mutation"),
         parse_decimal("valeur_fonciere", to="decimal(12,2)").alias("valeur_fonciere"),
-        F.when(F.col("code_postal").isNotNull(), postal_code("code_postal")).alias("code_postal"),
+        postal_code("code_postal").alias("code_postal"),
         F.col("commune"),
         F.col("type_local"),
         parse_decimal("surface_reelle_bati", to="decimal(10,2)").alias("surface_reelle_bati"),
         parse_whole_number("nombre_pieces_principales").alias("nombre_pieces_principales"),
-    ).where(
-        F.col("date_mutation").isNotNull()
-        & F.col("valeur_fonciere").isNotNull()
-        & F.col("code_postal").isNotNull()
     )
-    return typed.select(F.monotonically_increasing_id().alias("id"), *SALE_COLUMNS)
+    return typed.where(F.col("date_mutation").isNotNull()
+                       & F.col("valeur_fonciere").isNotNull()
+                       & F.col("code_postal").isNotNull())
+
+
+def clean_transactions(raw: DataFrame) -> DataFrame:
+    """Clean, distinct, typed sale lines with a date, a value and a postal code.
+
+    Lines equal in all eight sale columns (:func:`sale_keys`) are kept once,
+    then :func:`typed_sale_lines` applies. ``id`` is a distinct 64-bit integer
+    per line.
+    """
+    lines = typed_sale_lines(sale_keys(raw).dropDuplicates())
+    return lines.select(F.monotonically_increasing_id().alias("id"), *SALE_COLUMNS)
 
 
 def with_unit_price(df: DataFrame) -> DataFrame:

@@ -54,18 +54,17 @@ def output_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """Shared folder for streaming progress and lineage cuts.
 
-    Streaming jobs keep their progress under it. It is read from the session
-    and never invented here: a job that needs it fails when it is unset.
+    It is the folder the cluster names in ``spark.checkpoint.dir``; only when
+    that is unset does it fall back to ``checkpoints`` under
+    :func:`output_root`, which is shared storage too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running this job"
-        )
+        root = os.path.join(output_root(spark), "checkpoints")
     return root.rstrip("/")
 
 

@@ -28,3 +28,14 @@ def landed_path(landing_dir: str, name: str) -> str:
 def read_landed(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     """Read one landed raw table from ``landing_dir``."""
     return spark.read.parquet(landed_path(landing_dir, name))
+
+
+def landed_glob(landing_dir: str, name: str) -> str:
+    """A file-stream source path matching the landed table ``name``.
+
+    Streaming file sources watch a folder or a glob; a glob that matches the
+    landed file (and files landing next to it under the same name) lets the
+    incremental jobs start from the same inputs as the batch jobs.
+    """
+    path = landed_path(landing_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
