@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from immolens.functions.util import as_col
-
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+from immolens.functions.util import as_col, strip_white_space
 
 
 def parse_day_first(c) -> Column:
     """Day-first ``d/M/yyyy`` or ISO ``yyyy-MM-dd``; surrounding white space is
     ignored and anything else (``31/02/2024``, empty text) gives NULL."""
-    text = F.regexp_replace(as_col(c), _EDGE_SPACE, "")
+    text = strip_white_space(c)
     return F.coalesce(F.try_to_date(text, "d/M/yyyy"), F.try_to_date(text, "yyyy-MM-dd"))
 
 

@@ -10,11 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from immolens.functions.util import as_col
+from immolens.functions.util import as_col, remove_white_space
 
-# Unicode white space, including the no-break spaces French sources use as
-# thousands separators (U+00A0, U+202F).
-WHITESPACE = r"(?U)\s+"
 _DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 _INTEGER = r"^[+-]?[0-9]+$"
 
@@ -36,14 +33,14 @@ def parse_decimal(c, strict: bool = False, to: str = "double") -> Column:
     ``1 234,50`` gives 1234.5; ``s``, ``nd``, empty text and ``NaN`` give NULL.
     """
     raw = as_col(c)
-    text = F.regexp_replace(F.regexp_replace(raw, WHITESPACE, ""), ",", ".")
+    text = F.translate(remove_white_space(raw), ",", ".")
     return _guarded(text, _DECIMAL, to, strict, raw)
 
 
 def parse_integer(c, strict: bool = False) -> Column:
     """Remove thousands spaces (any Unicode white space) and cast to a long."""
     raw = as_col(c)
-    text = F.regexp_replace(raw, WHITESPACE, "")
+    text = remove_white_space(raw)
     return _guarded(text, _INTEGER, "bigint", strict, raw)
 
 

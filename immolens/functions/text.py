@@ -7,14 +7,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from immolens.functions.util import as_col
-
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+from immolens.functions.util import as_col, remove_white_space, strip_white_space
 
 
 def trim_all(c) -> Column:
     """Trim every kind of Unicode white space (tabs and no-break spaces too)."""
-    return F.regexp_replace(as_col(c), _EDGE_SPACE, "")
+    return strip_white_space(c)
 
 
 def merge_text(first, second) -> Column:
@@ -27,7 +25,7 @@ def merge_text(first, second) -> Column:
 
 def clean_price_text(c) -> Column:
     """Advert price text without the euro sign and without any white space."""
-    return F.regexp_replace(F.regexp_replace(as_col(c), "€", ""), r"(?U)\s+", "")
+    return remove_white_space(F.translate(as_col(c), "€", ""))
 
 
 def clean_area_text(c) -> Column:

@@ -19,10 +19,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from immolens.session import materialize
+
 #: Sketch accuracy of approximate quantiles: rank error at most n / 1000.
 APPROX_ACCURACY = 1000
 
 
+def scalar_row(one_row: DataFrame, cols: Sequence[str]) -> dict[str, Column]:
+    """Fields of a one-row frame as constants for row-level expressions.
+
+    The row travels as a single scalar subquery (one struct), which Spark runs
+    once and inlines into the plan, instead of a join with every row.
+    """
+    packed = one_row.select(F.struct(*cols).alias("s")).scalar()
+    return {c: packed.getField(c) for c in cols}
+
+
 def _quantile_exprs(col: str, probs: Sequence[float], names: Sequence[str],
                     exact: bool) -> list[Column]:
     x = F.col(col).cast("double")
@@ -59,7 +71,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def box_stats(df: DataFrame, col: str, by: str, exact: bool = True) -> DataFrame:
     """Box-plot figures per group: n, quartiles, and whiskers at the furthest values
     within 1.5 IQR of the quartiles. Outliers are not removed from n."""
-    groups = df.where(F.col(by).isNotNull())
+    groups = materialize(df.where(F.col(by).isNotNull()).select(by, F.col(col).cast("double").alias(col)))
     quarts = quantiles(groups, col, [0.25, 0.5, 0.75], ["q1", "median", "q3"], [by], exact)
     x = F.col(col).cast("double")
     iqr = F.col("q3") - F.col("q1")
@@ -101,7 +113,8 @@ def histogram(df: DataFrame, col: str, bins: int, by: str | None = None) -> Data
     Returns ``[by,] bin, bin_lo, bin_hi, count``.
     """
     keys = [by] if by else []
-    values = df.select(*keys, F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
+    values = materialize(
+        df.select(*keys, F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull()))
     bounds = values.groupBy(*keys).agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
     lo, hi = _widened(F.col("lo"), F.col("hi"))
     bounds = bounds.select(*keys, lo.alias("lo"), hi.alias("hi"))
@@ -114,6 +127,10 @@ def _count_into_bins(values: DataFrame, bounds: DataFrame, keys: list[str],
         bounds = bounds.withColumn("k", bins)
     else:
         bounds = bounds.withColumnRenamed(bins_col, "k")
+    if not keys:
+        row = scalar_row(bounds, ["lo", "hi", "k"])
+        bounds = values.sparkSession.range(1).select(
+            row["lo"].alias("lo"), row["hi"].alias("hi"), row["k"].alias("k"))
     width = (F.col("hi") - F.col("lo")) / F.col("k")
     edges = bounds.select(*keys, "lo", "hi", "k",
                           F.explode(F.sequence(F.lit(1), F.col("k").cast("int"))).alias("bin"))
@@ -125,11 +142,9 @@ def _count_into_bins(values: DataFrame, bounds: DataFrame, keys: list[str],
     if keys:
         binned = values.join(bounds, on=keys)
     else:
-        binned = values.select(
-            "x",
-            bounds.select("lo").scalar().alias("lo"),
-            bounds.select("hi").scalar().alias("hi"),
-            bounds.select("k").scalar().alias("k"))
+        row = scalar_row(bounds, ["lo", "hi", "k"])
+        binned = values.select("x", row["lo"].alias("lo"), row["hi"].alias("hi"),
+                               row["k"].alias("k"))
     counted = (binned.select(*keys, bin_index(F.col("x"), F.col("lo"), F.col("hi"),
                                               F.col("k")).alias("bin"))
                .where(F.col("bin").isNotNull())
@@ -149,7 +164,7 @@ def auto_histogram(df: DataFrame, col: str, lo: float, hi: float,
     undefined), at most ``max_bins``.
     """
     x = F.col(col).cast("double")
-    values = df.select(x.alias("x")).where(F.col("x").between(lo, hi))
+    values = materialize(df.select(x.alias("x")).where(F.col("x").between(lo, hi)))
     q = F.percentile(F.col("x"), F.array(F.lit(0.25), F.lit(0.75)))
     stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("mn"),
                        F.max("x").alias("mx"), q.getItem(0).alias("q1"),
@@ -175,10 +190,12 @@ def class_of(x: Column, lo: Column, hi: Column, classes: int) -> Column:
 def map_classes(df: DataFrame, col: str, classes: int = 6, by: str | None = None,
                 name: str = "value_class") -> DataFrame:
     """Add ``name``: equal-width class of ``col`` between its min and max, per ``by``."""
+    df = materialize(df)
     if by is None:
-        stats = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"))
-        lo, hi = stats.select("lo").scalar(), stats.select("hi").scalar()
-        return df.withColumn(name, class_of(F.col(col).cast("double"), lo, hi, classes))
+        row = scalar_row(df.agg(F.min(col).cast("double").alias("lo"),
+                                F.max(col).cast("double").alias("hi")), ["lo", "hi"])
+        return df.withColumn(name, class_of(F.col(col).cast("double"), row["lo"], row["hi"],
+                                            classes))
     stats = df.groupBy(by).agg(F.min(col).alias("__lo"), F.max(col).alias("__hi"))
     out = df.join(stats, on=by, how="left")
     return out.withColumn(name, class_of(F.col(col).cast("double"), F.col("__lo").cast("double"),
@@ -242,8 +259,9 @@ def fitted_line(df: DataFrame, x: str, y: str, points: int = 100) -> DataFrame:
     fit = linear_fit(df, x, y)
     rng = complete.agg(F.min(F.col(x).cast("double")).alias("mn"),
                        F.max(F.col(x).cast("double")).alias("mx"))
-    both = fit.select("slope", "intercept", rng.select("mn").scalar().alias("mn"),
-                      rng.select("mx").scalar().alias("mx")).where(F.col("slope").isNotNull())
+    row = scalar_row(rng, ["mn", "mx"])
+    both = fit.select("slope", "intercept", row["mn"].alias("mn"),
+                      row["mx"].alias("mx")).where(F.col("slope").isNotNull())
     steps = points - 1
     pts = both.select("slope", "intercept", "mn", "mx",
                       F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("point"))

@@ -48,14 +48,22 @@ def _map_literal(values: Mapping[str, float]) -> Column:
     return F.create_map(*[x for k, v in values.items() for x in (F.lit(k), F.lit(float(v)))])
 
 
-def polarity(text, lexicon: Mapping[str, float] = LEXICON,
-             intensifiers: Mapping[str, float] = INTENSIFIERS,
-             negations: Sequence[str] = NEGATIONS) -> Column:
-    """Polarity in [-1, 1]: the mean score of lexicon words, each multiplied by the
-    factor of an intensifier just before it and by -0.5 when a negation
-    precedes it or its intensifier; 0 when no lexicon word occurs."""
+def polarity_tokens(text) -> Column:
+    """Tokens for polarity: lower-cased maximal runs of letters and apostrophes."""
     text = F.col(text) if isinstance(text, str) else text
-    toks = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(POLARITY_TOKEN), 0)
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(POLARITY_TOKEN), 0)
+
+
+def token_scores(toks: Column, lexicon: Mapping[str, float] = LEXICON,
+                 intensifiers: Mapping[str, float] = INTENSIFIERS,
+                 negations: Sequence[str] = NEGATIONS) -> Column:
+    """Scores of the lexicon words of a token array, in order: the word's value,
+    times the factor of an intensifier just before it, times -0.5 when a
+    negation precedes it or its intensifier.
+
+    ``toks`` should be a column reference (not an expression): it is read at
+    three positions per token.
+    """
     lex, inten = _map_literal(lexicon), _map_literal(intensifiers)
     neg = F.array(*[F.lit(w) for w in negations])
 
@@ -69,16 +77,32 @@ def polarity(text, lexicon: Mapping[str, float] = LEXICON,
         value = F.try_element_at(lex, t)
         return value * factor * F.when(negated, F.lit(-0.5)).otherwise(F.lit(1.0))
 
-    scores = F.filter(F.transform(toks, score), lambda s: s.isNotNull())
+    return F.filter(F.transform(toks, score), lambda s: s.isNotNull())
+
+
+def mean_polarity(scores: Column) -> Column:
+    """Mean of a score array clipped to [-1, 1]; 0 for an empty array."""
     mean = F.aggregate(scores, F.lit(0.0), lambda acc, s: acc + s) / F.size(scores)
     return F.when(F.size(scores) == 0, F.lit(0.0)).otherwise(
         F.greatest(F.lit(-1.0), F.least(F.lit(1.0), mean)))
 
 
+def with_polarity(df: DataFrame, text: str = "commentaire", name: str = "polarity",
+                  lexicon: Mapping[str, float] = LEXICON) -> DataFrame:
+    """Add the polarity of ``text`` in [-1, 1]: the mean of :func:`token_scores`,
+    clipped, or 0 without lexicon words. Tokens and scores are computed once per
+    row in their own projections, which Spark keeps apart because each is read
+    several times."""
+    return (df.withColumn("__toks", polarity_tokens(text))
+            .withColumn("__scores", token_scores(F.col("__toks"), lexicon))
+            .withColumn(name, mean_polarity(F.col("__scores")))
+            .drop("__toks", "__scores"))
+
+
 def score_comments(comments: DataFrame, key: str = "review_id",
                    text: str = "commentaire") -> DataFrame:
     """``(key, polarity)`` for every comment."""
-    return comments.select(key, polarity(text).alias("polarity"))
+    return with_polarity(comments.select(key, text), text).select(key, "polarity")
 
 
 def count_tokens(text, stop_words: Sequence[str] = STOP_WORDS) -> Column:

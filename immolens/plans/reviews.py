@@ -46,7 +46,7 @@ def run_comment_sentiment(spark: SparkSession, landing_dir: str) -> DataFrame:
 def run_comment_sentiment_page(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Page 3 (50 per page) of comments in review order, with their polarity."""
     comments = load_comments(spark, landing_dir)
-    scored = comments.select("review_id", "commentaire", text.polarity("commentaire").alias("polarity"))
+    scored = text.with_polarity(comments)
     return paginate(scored, 3, 50, ["review_id"])
 
 

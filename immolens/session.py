@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Session option naming the shared folder where jobs store their tables and
 #: exports. When unset, the session's warehouse folder is used.
@@ -76,3 +76,18 @@ def table_path(spark: SparkSession, name: str) -> str:
 def export_path(spark: SparkSession, name: str) -> str:
     """Location of the export ``name`` (CSV files, document collections)."""
     return os.path.join(output_root(spark), "exports", name)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where an operator reads the same input in several passes (bounds,
+    then counts): the upstream plan runs once, and a lost executor re-reads
+    the checkpoint files instead of recomputing the plan. Checkpoints go to
+    the session's ``spark.checkpoint.dir``; only when none is configured is
+    it set to :func:`checkpoint_root`.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(checkpoint_root(df.sparkSession), "lineage"))
+    return df.checkpoint(eager=True)

@@ -59,7 +59,7 @@ def test_polarity_edge_cases(spark):
                                 (5, "Not very GOOD"), (6, "terrible terrible great")],
                                "id int, t string")
     lex = {"good": 0.8, "terrible": -1.0, "great": 0.8}
-    got = {r.id: r.p for r in df.select("id", text.polarity("t", lex).alias("p")).collect()}
+    got = {r.id: r.p for r in text.with_polarity(df, "t", "p", lex).collect()}
     assert got[1] == 0.8 and got[2] == -0.4 and got[3] == 0.0 and got[4] == 0.0
     assert math.isclose(got[5], 0.8 * 1.3 * -0.5)
     assert math.isclose(got[6], (-1 - 1 + 0.8) / 3)
