@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from immolens.operators.quantiles import exact_quantiles
 from immolens.session import materialize
 
 #: Sketch accuracy of approximate quantiles: rank error at most n / 1000.
@@ -35,37 +36,37 @@ def scalar_row(one_row: DataFrame, cols: Sequence[str]) -> dict[str, Column]:
     return {c: packed.getField(c) for c in cols}
 
 
-def _quantile_exprs(col: str, probs: Sequence[float], names: Sequence[str],
-                    exact: bool) -> list[Column]:
-    x = F.col(col).cast("double")
-    if exact:
-        arr = F.percentile(x, F.array(*[F.lit(float(p)) for p in probs]))
-    else:
-        arr = F.percentile_approx(x, [float(p) for p in probs], APPROX_ACCURACY)
-    return [arr.getItem(i).alias(n) for i, n in enumerate(names)]
-
-
 def quantiles(df: DataFrame, col: str, probs: Sequence[float], names: Sequence[str],
               by: Sequence[str] = (), exact: bool = True) -> DataFrame:
-    """Quantiles of ``col`` per group (NULLs ignored), plus ``n``, the group's row count."""
-    exprs = [F.count(F.lit(1)).alias("n"), *_quantile_exprs(col, probs, names, exact)]
-    return df.groupBy(*by).agg(*exprs)
+    """Quantiles of ``col`` per group (NULLs ignored), plus ``n``, the group's row count.
+
+    Exact quantiles come from :func:`immolens.operators.quantiles.exact_quantiles`
+    (distributed beyond a group-size threshold); ``exact=False`` uses
+    ``percentile_approx`` with a rank error of at most n / 1000.
+    """
+    if exact:
+        return exact_quantiles(df, col, probs, names, by)
+    arr = F.percentile_approx(F.col(col).cast("double"), [float(p) for p in probs],
+                              APPROX_ACCURACY)
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
+                               *[arr.getItem(i).alias(n) for i, n in enumerate(names)])
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row per column: non-NULL count, mean, sample deviation (NULL below two
     values), min, interpolated quartiles and max."""
-    long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
-        [], list(cols), "column", "value")
-    q = F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return long.groupBy("column").agg(
+    long = materialize(df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
+        [], list(cols), "column", "value"))
+    moments = long.groupBy("column").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        q.getItem(0).alias("p25"), q.getItem(1).alias("p50"), q.getItem(2).alias("p75"),
         F.max("value").alias("max"),
     )
+    q = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], ["column"])
+    return moments.join(q.drop("n"), on="column").select(
+        "column", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def box_stats(df: DataFrame, col: str, by: str, exact: bool = True) -> DataFrame:
@@ -165,10 +166,9 @@ def auto_histogram(df: DataFrame, col: str, lo: float, hi: float,
     """
     x = F.col(col).cast("double")
     values = materialize(df.select(x.alias("x")).where(F.col("x").between(lo, hi)))
-    q = F.percentile(F.col("x"), F.array(F.lit(0.25), F.lit(0.75)))
-    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("mn"),
-                       F.max("x").alias("mx"), q.getItem(0).alias("q1"),
-                       q.getItem(1).alias("q3"))
+    bounds = scalar_row(values.agg(F.min("x").alias("mn"), F.max("x").alias("mx")), ["mn", "mx"])
+    stats = exact_quantiles(values, "x", [0.25, 0.75], ["q1", "q3"]).select(
+        "n", "q1", "q3", bounds["mn"].alias("mn"), bounds["mx"].alias("mx"))
     sturges = (F.col("mx") - F.col("mn")) / (F.log2(F.col("n")) + 1)
     iqr = F.col("q3") - F.col("q1")
     fd = 2 * iqr / F.cbrt(F.col("n"))

@@ -20,6 +20,7 @@ from immolens.functions import (
     select_required,
 )
 from immolens.functions.headers import MissingColumnsError
+from immolens.operators.quantiles import exact_quantiles
 from immolens.session import export_path
 from immolens.sources.delimited import write_csv
 from immolens.sources.landing import (
@@ -70,9 +71,9 @@ def income_by_dept(raw: DataFrame, year: str = "2021", communes_only: bool = Fal
     )
     if communes_only:
         obs = obs.where((F.col("GEO_OBJECT") == "COM") & (F.length(pad_code("GEO", 5)) == 5))
-    return (obs.select(dept_from_commune("GEO").alias("code"),
-                       parse_decimal("OBS_VALUE").alias("value"))
-            .groupBy("code").agg(F.median("value").alias("income_median")))
+    values = obs.select(dept_from_commune("GEO").alias("code"),
+                        parse_decimal("OBS_VALUE").alias("value"))
+    return exact_quantiles(values, "value", [0.5], ["income_median"], ["code"]).drop("n")
 
 
 # -- poverty ------------------------------------------------------------------
@@ -83,7 +84,7 @@ def poverty_by_dept(raw: DataFrame) -> DataFrame:
     characters of the commune code as stored."""
     rates = raw.select(F.substring("CODGEO", 1, 2).alias("code"),
                        parse_decimal("TP6021").alias("rate")).where(F.col("rate").isNotNull())
-    return rates.groupBy("code").agg(F.median("rate").alias("poverty_rate"))
+    return exact_quantiles(rates, "rate", [0.5], ["poverty_rate"], ["code"]).drop("n")
 
 
 # -- unemployment -------------------------------------------------------------

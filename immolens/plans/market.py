@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from immolens.functions import round_price, unit_price
 from immolens.operators import stats
+from immolens.operators.quantiles import exact_quantiles
 from immolens.plans import indicators as ind
 from immolens.plans import transactions as tx
 from immolens.session import export_path
@@ -61,10 +62,10 @@ def market_selection(transactions: DataFrame, start=None, end=None, kind: str |
 
 def market_kpis(selection: DataFrame) -> DataFrame:
     """Sales count, exact median built area and mean price per m², in one row."""
-    return selection.agg(
-        F.count(F.lit(1)).alias("nb_transactions"),
-        F.median(F.col("surface_reelle_bati").cast("double")).alias("surface_mediane"),
-        F.avg("prix_m2").alias("prix_m2_moyen"))
+    mean = stats.scalar_row(selection.agg(F.avg("prix_m2").alias("m")), ["m"])["m"]
+    med = exact_quantiles(selection, "surface_reelle_bati", [0.5], ["surface_mediane"])
+    return med.select(F.col("n").alias("nb_transactions"), "surface_mediane",
+                      mean.alias("prix_m2_moyen"))
 
 
 def mean_price_by_dept(selection: DataFrame) -> DataFrame:

@@ -125,3 +125,21 @@ def test_edge_cases(spark):
 def test_page_past_end_is_empty(spark, small_dir):
     summary = tx.dept_price_summary(tx.load_transactions(spark, small_dir))
     assert mk.summary_page(summary, 1000, 10).count() == 0
+
+
+@pytest.mark.parametrize("job,sql", [
+    (mk.run_price_box_by_type, mk.PRICE_BOX_BY_TYPE_SQL),
+    (mk.run_market_kpis, mk.MARKET_KPIS_SQL),
+    (mk.run_describe_numeric_sales, mk.DESCRIBE_NUMERIC_SALES_SQL),
+    (mk.run_price_histogram_auto, mk.PRICE_HISTOGRAM_AUTO_SQL),
+])
+def test_distributed_quantiles_end_to_end(spark, medium_dir, job, sql):
+    from immolens.operators.quantiles import MAX_GROUP_ROWS_CONF
+    from immolens.plans import indicators as ind
+    spark.conf.set(MAX_GROUP_ROWS_CONF, "0")
+    try:
+        assert_same_rows(job(spark, medium_dir).collect(), duck_rows(sql, medium_dir), rel=1e-7)
+        assert_same_rows(ind.run_ingest_income(spark, medium_dir).collect(),
+                         duck_rows(ind.INCOME_SQL, medium_dir), rel=1e-7)
+    finally:
+        spark.conf.unset(MAX_GROUP_ROWS_CONF)
