@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolens.operators import stats
+from immolens.operators.filters import filter_range
 from immolens.operators.joins import merge_inner
 from immolens.plans import indicators as ind
 from immolens.plans import regions as reg
@@ -25,11 +26,7 @@ def indicator_panel(unemployment: DataFrame, income: DataFrame, population: Data
                     hi: float | None = None) -> DataFrame:
     """Departments present in all four indicators, with the unemployment rate
     limited to ``[lo, hi]`` before the match (NULL rates drop out)."""
-    u = unemployment.select("code", "taux_chomage")
-    if lo is not None:
-        u = u.where(F.col("taux_chomage") >= lo)
-    if hi is not None:
-        u = u.where(F.col("taux_chomage") <= hi)
+    u = filter_range(unemployment.select("code", "taux_chomage"), "taux_chomage", lo, hi)
     return merge_inner([u, income.select("code", "income_median"),
                         population.select("code", "population"),
                         poverty.select("code", "poverty_rate")], "code").select(

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from immolens.functions import (
     dept_from_commune,
-    is_dept_code,
     pad_code,
     parse_decimal,
     parse_integer,
     select_required,
 )
 from immolens.functions.headers import MissingColumnsError
+from immolens.operators.filters import filter_observations, filter_valid_codes
 from immolens.operators.quantiles import exact_quantiles
 from immolens.session import export_path
 from immolens.sources.delimited import write_csv
@@ -64,11 +64,7 @@ def income_by_dept(raw: DataFrame, year: str = "2021", communes_only: bool = Fal
     With ``communes_only``, only commune rows (GEO_OBJECT COM, a 5-character
     padded code) count, so department and group rows cannot leak in.
     """
-    obs = raw.where(
-        (F.col("FILOSOFI_MEASURE") == "MED_SL") & (F.col("UNIT_MEASURE") == "EUR_YR")
-        & (F.col("CONF_STATUS") == "F") & (F.col("TIME_PERIOD") == str(year))
-        & F.col("OBS_VALUE").isNotNull() & (F.col("OBS_VALUE") != "")
-    )
+    obs = filter_observations(raw, "MED_SL", "EUR_YR", "F", year)
     if communes_only:
         obs = obs.where((F.col("GEO_OBJECT") == "COM") & (F.length(pad_code("GEO", 5)) == 5))
     values = obs.select(dept_from_commune("GEO").alias("code"),
@@ -119,7 +115,7 @@ def unemployment_by_dept(sheet: DataFrame, quarter: str = "T1_2025",
         cell("Libellé").alias("libelle"),
         parse_decimal(cell(quarter)).alias("taux_chomage"),
     )
-    return rows.where(is_dept_code("code"))
+    return filter_valid_codes(rows, "code")
 
 
 # -- dimensions ---------------------------------------------------------------

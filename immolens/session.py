@@ -16,8 +16,10 @@ def build_session(master: str | None = None, app_name: str = "immolens",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.
 
-    Adaptive execution re-plans joins and coalesces small shuffle partitions
-    at run time; the session clock is UTC so load stamps agree everywhere.
+    Adaptive execution re-plans joins, splits skewed join partitions and
+    coalesces small shuffle partitions at run time; the session clock is UTC
+    so load stamps agree everywhere; streaming state (the keys of ingested
+    sale lines) lives in RocksDB, off the JVM heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +31,8 @@ def build_session(master: str | None = None, app_name: str = "immolens",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

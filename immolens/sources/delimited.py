@@ -60,7 +60,7 @@ def scan_sheet_export(spark: SparkSession, path: str, sep: str = ";") -> DataFra
     ``row_no`` is the 1-based line number and ``cells`` the split fields, empty
     fields NULL. Each exported sheet is one small file, read whole.
     """
-    lines = (spark.read.option("wholetext", True).text(path)
+    lines = (spark.read.text(path, wholetext=True)
              .select(F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "line")))
     cells = F.transform(F.split(F.col("line"), sep, -1),
                         lambda x: F.when(x != "", x))

@@ -42,7 +42,7 @@ def query_table(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame],
                 args: Mapping[str, object] | None = None) -> DataFrame:
     """Run parameterised SQL over named frames.
 
-    ``tables`` are bound as the query's table names and ``args`` as named
+    ``tables`` are referenced in the SQL as ``{name}`` and ``args`` as named
     markers (``:start``), so values are never pasted into the SQL text.
     """
     return spark.sql(sql, args=dict(args or {}), **dict(tables))
@@ -95,7 +95,10 @@ def write_snapshot(df: DataFrame, path: str, date_column: str = "run_date") -> b
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        csv_writer(df.repartition(date_column), mode="overwrite").partitionBy(date_column).csv(path)
+        # Each task writes its own rows of every date it holds: a busy date is
+        # written by many tasks instead of being gathered into one.
+        csv_writer(df.sortWithinPartitions(date_column), mode="overwrite").partitionBy(
+            date_column).csv(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return True

@@ -49,7 +49,7 @@ def refresh_snapshots(parsed: DataFrame, touched: DataFrame, snapshot_path: str,
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
             if present:
-                (csv_writer(cards.repartition("run_date"), mode="overwrite")
+                (csv_writer(cards.sortWithinPartitions("run_date"), mode="overwrite")
                  .partitionBy("run_date").csv(snapshot_path))
             empty = cards.drop("run_date").limit(0)
             for day in wanted:
