@@ -15,6 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from immolens.session import materialize
+
 # Polarity lexicon: word and score.
 LEXICON = {
     "good": 0.7, "great": 0.8, "nice": 0.6, "excellent": 1.0, "perfect": 1.0, "amazing": 0.6,
@@ -161,8 +163,10 @@ def top_terms(comments: DataFrame, k: int = 200, text: str = "commentaire",
     by count over the largest count.
     """
     toks = comments.select(count_tokens(text, stop_words).alias("t"))
-    unigrams = (toks.select(F.explode("t").alias("word"))
-                .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+    # The vocabulary counts feed the total, both pair joins and the singles:
+    # computed once, as a vocabulary-sized table.
+    unigrams = materialize(toks.select(F.explode("t").alias("word"))
+                           .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
     pairs = (toks.where(F.size("t") >= 2)
              .select(F.explode(F.arrays_zip(F.slice("t", 1, F.size("t") - 1).alias("w1"),
                                             F.slice("t", 2, F.size("t")).alias("w2"))).alias("p"))
@@ -183,7 +187,7 @@ def top_terms(comments: DataFrame, k: int = 200, text: str = "commentaire",
     terms = (merge_plurals(singles).select(F.col("word").alias("term"), "count")
              .unionByName(promoted.select(F.concat_ws(" ", "w1", "w2").alias("term"),
                                           F.col("c12").cast("bigint").alias("count"))))
-    top = terms.orderBy(F.col("count").desc(), F.col("term").asc()).limit(k)
+    top = materialize(terms.orderBy(F.col("count").desc(), F.col("term").asc()).limit(k))
     top_count = top.select(F.max("count")).scalar()
     return top.select("term", "count", (F.col("count") / top_count).alias("weight"))
 
