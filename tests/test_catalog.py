@@ -60,6 +60,7 @@ def test_missing_keyword_fails(spark, small_dir):
 
 
 def test_version_and_id_from_same_row(spark):
+    # Catalogue rows made up for the test.
     rows = [("D1", "2020", "Taux X", None, "REGION", []), ("D2", "2021", "taux x", None, "Region", []),
             ("D9", "2019", "Taux X", None, "REGION", [])]
     df = spark.createDataFrame(

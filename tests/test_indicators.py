@@ -41,6 +41,7 @@ def test_refresh_twice_replaces(spark, small_dir):
 
 
 def test_income_department_rule(spark):
+    # Observations made up for the test.
     raw = spark.createDataFrame(
         [(g, "COM", "MED_SL", "EUR_YR", "F", "2021", "10,0") for g in
          ["1053", "20100", "20200", "2A004", "97411", "75"]],

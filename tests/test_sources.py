@@ -22,6 +22,7 @@ def _write(path: str, text: str, encoding: str = "utf-8") -> str:
 
 
 def test_delimited_keeps_zeros_accents_quotes(spark):
+    # Files in this module are made up for the test.
     d = tempfile.mkdtemp(prefix="src-")
     p = _write(os.path.join(d, "pop.csv"),
                '﻿DEP;LIBDEP;PTOT\n01;"Ain, ""l\'Ain""";650 000\n2A;Corse-du-Sud;158 000\n')

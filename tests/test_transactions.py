@@ -34,6 +34,7 @@ def test_ids_are_distinct(spark, odd_dir):
 
 
 def _raw(spark, rows):
+    # Sale lines made up for the test, with raw-file headers.
     cols = ["Date mutation", "Nature mutation", "Valeur foncière", "Code postal", "Commune",
             "Type local", "Surface reelle bati", "Nombre pieces principales"]
     return spark.createDataFrame(rows, ",".join(f"`{c}` string" for c in cols))
