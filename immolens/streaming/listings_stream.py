@@ -26,6 +26,8 @@ from immolens.sources.landing import PAGES, landed_glob, landed_path
 PARSED_SCHEMA = ("page_id bigint, n_cards int, cards array<struct<card_no:int, price:string, "
                  "area:string, title:string, href:string, has_link:boolean>>, crawl_id string, "
                  "page_no int, fetched_at timestamp_ntz, ingest_batch bigint")
+#: Layout version of the kept progress and state; a change of layout gets new folders.
+STATE_VERSION = 1
 BATCH_COLUMN = "ingest_batch"
 
 
@@ -89,7 +91,7 @@ def extract_listings_stream(spark: SparkSession, source: str, parsed_path: str,
 def run_listing_snapshot_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Extract adverts from the landed pages incrementally; return the current
     cards, the rows of the dated snapshots."""
-    tag = hashlib.sha1(os.path.abspath(landing_dir).encode()).hexdigest()[:12]
+    tag = f"v{STATE_VERSION}_" + hashlib.sha1(os.path.abspath(landing_dir).encode()).hexdigest()[:12]
     parsed_path = table_path(spark, f"listing_pages_stream_{tag}")
     snapshot_path = export_path(spark, f"listings_stream_{tag}")
     checkpoint = os.path.join(checkpoint_root(spark), f"listings_stream_{tag}")
