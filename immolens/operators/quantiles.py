@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from immolens.session import materialize
+
 #: Session option: largest group (non-NULL values) for Spark's in-buffer percentile.
 MAX_GROUP_ROWS_CONF = "immolens.quantiles.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 5_000_000
@@ -97,7 +99,8 @@ def _distributed(values: DataFrame, by: list[str], probs, names) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, value, probs: Sequence[float], names: Sequence[str],
-                    by: Sequence[str] = (), max_group_rows: int | None = None) -> DataFrame:
+                    by: Sequence[str] = (), max_group_rows: int | None = None,
+                    input_materialized: bool = False) -> DataFrame:
     """Exact linearly interpolated quantiles (position ``p * (n - 1)``) of
     ``value`` per group, NULLs ignored. Returns ``by...``, ``n`` (the group's
     rows, NULL values included) and one column per name; a group whose values
@@ -105,11 +108,15 @@ def exact_quantiles(df: DataFrame, value, probs: Sequence[float], names: Sequenc
 
     The in-buffer aggregate is used while the largest group has at most
     ``max_group_rows`` values (session option ``immolens.quantiles.maxGroupRows``),
-    the distributed rank selection beyond.
+    the distributed rank selection beyond. The narrow input (keys and value)
+    is materialised once for the size check and the selection, unless the
+    caller says ``df`` already is.
     """
     by = list(by)
     x = F.col(value) if isinstance(value, str) else value
     base = df.select(*by, x.cast("double").alias("__x"))
+    if not input_materialized:
+        base = materialize(base)
     limit = _max_group_rows(df, max_group_rows)
     largest = base.groupBy(*by).agg(F.count("__x").alias("m")).agg(F.max("m")).first()[0] or 0
     if largest <= limit:

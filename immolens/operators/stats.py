@@ -37,7 +37,8 @@ def scalar_row(one_row: DataFrame, cols: Sequence[str]) -> dict[str, Column]:
 
 
 def quantiles(df: DataFrame, col: str, probs: Sequence[float], names: Sequence[str],
-              by: Sequence[str] = (), exact: bool = True) -> DataFrame:
+              by: Sequence[str] = (), exact: bool = True,
+              materialized: bool = False) -> DataFrame:
     """Quantiles of ``col`` per group (NULLs ignored), plus ``n``, the group's row count.
 
     Exact quantiles come from :func:`immolens.operators.quantiles.exact_quantiles`
@@ -45,7 +46,7 @@ def quantiles(df: DataFrame, col: str, probs: Sequence[float], names: Sequence[s
     ``percentile_approx`` with a rank error of at most n / 1000.
     """
     if exact:
-        return exact_quantiles(df, col, probs, names, by)
+        return exact_quantiles(df, col, probs, names, by, input_materialized=materialized)
     arr = F.percentile_approx(F.col(col).cast("double"), [float(p) for p in probs],
                               APPROX_ACCURACY)
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
@@ -64,7 +65,8 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    q = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], ["column"])
+    q = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], ["column"],
+                        input_materialized=True)
     return moments.join(q.drop("n"), on="column").select(
         "column", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
@@ -73,7 +75,8 @@ def box_stats(df: DataFrame, col: str, by: str, exact: bool = True) -> DataFrame
     """Box-plot figures per group: n, quartiles, and whiskers at the furthest values
     within 1.5 IQR of the quartiles. Outliers are not removed from n."""
     groups = materialize(df.where(F.col(by).isNotNull()).select(by, F.col(col).cast("double").alias(col)))
-    quarts = quantiles(groups, col, [0.25, 0.5, 0.75], ["q1", "median", "q3"], [by], exact)
+    quarts = quantiles(groups, col, [0.25, 0.5, 0.75], ["q1", "median", "q3"], [by], exact,
+                       materialized=True)
     x = F.col(col).cast("double")
     iqr = F.col("q3") - F.col("q1")
     whiskers = (groups.join(quarts.select(by, "q1", "q3"), on=by)
@@ -167,7 +170,8 @@ def auto_histogram(df: DataFrame, col: str, lo: float, hi: float,
     x = F.col(col).cast("double")
     values = materialize(df.select(x.alias("x")).where(F.col("x").between(lo, hi)))
     bounds = scalar_row(values.agg(F.min("x").alias("mn"), F.max("x").alias("mx")), ["mn", "mx"])
-    stats = exact_quantiles(values, "x", [0.25, 0.75], ["q1", "q3"]).select(
+    stats = exact_quantiles(values, "x", [0.25, 0.75], ["q1", "q3"],
+                            input_materialized=True).select(
         "n", "q1", "q3", bounds["mn"].alias("mn"), bounds["mx"].alias("mx"))
     sturges = (F.col("mx") - F.col("mn")) / (F.log2(F.col("n")) + 1)
     iqr = F.col("q3") - F.col("q1")

@@ -20,7 +20,7 @@ from immolens.operators import stats
 from immolens.operators.quantiles import exact_quantiles
 from immolens.plans import indicators as ind
 from immolens.plans import transactions as tx
-from immolens.session import export_path
+from immolens.session import export_path, materialize
 from immolens.sources.delimited import read_csv_with_schema, write_single_csv
 
 SELECTION_COLUMNS = ("id", *tx.SALE_COLUMNS, "prix_m2", "dept")
@@ -62,8 +62,10 @@ def market_selection(transactions: DataFrame, start=None, end=None, kind: str |
 
 def market_kpis(selection: DataFrame) -> DataFrame:
     """Sales count, exact median built area and mean price per m², in one row."""
-    mean = stats.scalar_row(selection.agg(F.avg("prix_m2").alias("m")), ["m"])["m"]
-    med = exact_quantiles(selection, "surface_reelle_bati", [0.5], ["surface_mediane"])
+    narrow = materialize(selection.select("surface_reelle_bati", "prix_m2"))
+    mean = stats.scalar_row(narrow.agg(F.avg("prix_m2").alias("m")), ["m"])["m"]
+    med = exact_quantiles(narrow, "surface_reelle_bati", [0.5], ["surface_mediane"],
+                          input_materialized=True)
     return med.select(F.col("n").alias("nb_transactions"), "surface_mediane",
                       mean.alias("prix_m2_moyen"))
 

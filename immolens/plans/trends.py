@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 from immolens.functions.dates import month_key
 from immolens.operators.quantiles import exact_quantiles
 from immolens.plans import transactions as tx
+from immolens.session import materialize
 
 
 def commune_price_summary(transactions: DataFrame) -> DataFrame:
     """Per (dept, code_postal, commune): sales with a positive area, the mean and the
     exact median price per m² (NULL values ignored)."""
-    priced = tx.with_unit_price(transactions)
     keys = ["dept", "code_postal", "commune"]
+    priced = materialize(tx.with_unit_price(transactions).select(*keys, "prix_m2"))
     means = priced.groupBy(*keys).agg(F.count(F.lit(1)).alias("nb_transactions"),
                                       F.avg("prix_m2").alias("prix_m2_moyen"))
-    medians = exact_quantiles(priced, "prix_m2", [0.5], ["prix_m2_median"], keys).drop("n")
+    medians = exact_quantiles(priced, "prix_m2", [0.5], ["prix_m2_median"], keys,
+                              input_materialized=True).drop("n")
     cond = F.lit(True)
     renamed = medians.select(*[F.col(k).alias(f"__m_{k}") for k in keys], "prix_m2_median")
     for k in keys:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,15 +84,16 @@ def export_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once and cut its lineage with a written table.
 
     Used where an operator reads the same input in several passes (bounds,
-    then counts): the upstream plan runs once, and a lost executor re-reads
-    the checkpoint files instead of recomputing the plan. Checkpoints go to
-    the session's ``spark.checkpoint.dir``; only when none is configured is
-    it set to :func:`checkpoint_root`.
+    then counts): the upstream plan runs once, its rows are written as
+    Parquet under ``materialized/`` in the checkpoint folder (columnar and
+    compressed, so later passes read only the columns they use), and a lost
+    executor re-reads files instead of recomputing the plan. Each call writes
+    a folder of its own; expire them with the checkpoint folder's retention.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(os.path.join(checkpoint_root(df.sparkSession), "lineage"))
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "materialized", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
