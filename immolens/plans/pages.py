@@ -94,8 +94,7 @@ def parsed_listing_pages(pages: DataFrame) -> DataFrame:
     """Listing pages fetched with status 200, parsed: ``page_id, crawl_id,
     page_no, fetched_at, n_cards`` (all cards, bad ones included) and ``cards``."""
     listing = pages.where((F.col("site") == "listings") & (F.col("http_status") == 200))
-    return extract_listing_cards(listing).join(
-        listing.select("page_id", "crawl_id", "page_no", "fetched_at"), on="page_id")
+    return extract_listing_cards(listing, keep=("crawl_id", "page_no", "fetched_at"))
 
 
 def cards_from_parsed(parsed: DataFrame, base_url: str = LISTING_SITE) -> DataFrame:

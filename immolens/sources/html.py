@@ -279,22 +279,31 @@ def parse_cards(html: str | None) -> list[dict]:
     return out
 
 
-CARD_SCHEMA = ("page_id bigint, n_cards int, cards array<struct<card_no:int, price:string, "
-               "area:string, title:string, href:string, has_link:boolean>>")
+CARD_FIELDS = ("n_cards int, cards array<struct<card_no:int, price:string, area:string, "
+               "title:string, href:string, has_link:boolean>>")
 
 
-def extract_listing_cards(pages: DataFrame, id_col: str = "page_id",
-                          html_col: str = "html") -> DataFrame:
-    """One row per page: ``n_cards`` (all cards, bad ones included) and the cards
-    with their 1-based position on the page."""
+def extract_listing_cards(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
+                          keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per page: ``page_id``, the ``keep`` columns passed through,
+    ``n_cards`` (all cards, bad ones included) and the cards with their 1-based
+    position on the page."""
+    src = pages.select(F.col(id_col).alias("page_id"), *[F.col(c) for c in keep],
+                       F.col(html_col).alias("__html"))
+    kept_fields = [f"{f.name} {f.dataType.simpleString()}" for f in src.schema.fields
+                   if f.name in keep]
+    schema = ", ".join(["page_id bigint", *kept_fields, CARD_FIELDS])
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            recs = []
-            for pid, html in zip(batch[id_col], batch[html_col]):
-                cards = parse_cards(html)
-                recs.append((int(pid), len(cards),
-                             [{"card_no": i, **c} for i, c in enumerate(cards, start=1)]))
-            yield pd.DataFrame(recs, columns=["page_id", "n_cards", "cards"])
-
-    return pages.select(F.col(id_col), F.col(html_col)).mapInPandas(parse, CARD_SCHEMA)
+            counts, cards = [], []
+            for html in batch["__html"]:
+                found = parse_cards(html)
+                counts.append(len(found))
+                cards.append([{"card_no": i, **c} for i, c in enumerate(found, start=1)])
+            out = batch.drop(columns=["__html"])
+            out["n_cards"] = counts
+            out["cards"] = cards
+            yield out
+
+    return src.mapInPandas(parse, schema)

@@ -23,11 +23,11 @@ from immolens.session import checkpoint_root, export_path, table_path
 from immolens.sources.delimited import csv_writer
 from immolens.sources.landing import PAGES, landed_glob, landed_path
 
-PARSED_SCHEMA = ("page_id bigint, n_cards int, cards array<struct<card_no:int, price:string, "
-                 "area:string, title:string, href:string, has_link:boolean>>, crawl_id string, "
-                 "page_no int, fetched_at timestamp_ntz, ingest_batch bigint")
+PARSED_SCHEMA = ("page_id bigint, crawl_id string, page_no int, fetched_at timestamp_ntz, "
+                 "n_cards int, cards array<struct<card_no:int, price:string, area:string, "
+                 "title:string, href:string, has_link:boolean>>, ingest_batch bigint")
 #: Layout version of the kept progress and state; a change of layout gets new folders.
-STATE_VERSION = 1
+STATE_VERSION = 2
 BATCH_COLUMN = "ingest_batch"
 
 
