@@ -69,7 +69,10 @@ def income_by_dept(raw: DataFrame, year: str = "2021", communes_only: bool = Fal
         obs = obs.where((F.col("GEO_OBJECT") == "COM") & (F.length(pad_code("GEO", 5)) == 5))
     values = obs.select(dept_from_commune("GEO").alias("code"),
                         parse_decimal("OBS_VALUE").alias("value"))
-    return exact_quantiles(values, "value", [0.5], ["income_median"], ["code"]).drop("n")
+    # The observations are a plain scan of a small landed table: re-reading it
+    # for the size check is cheaper than writing it out first.
+    return exact_quantiles(values, "value", [0.5], ["income_median"], ["code"],
+                           input_materialized=True).drop("n")
 
 
 # -- poverty ------------------------------------------------------------------
@@ -80,7 +83,8 @@ def poverty_by_dept(raw: DataFrame) -> DataFrame:
     characters of the commune code as stored."""
     rates = raw.select(F.substring("CODGEO", 1, 2).alias("code"),
                        parse_decimal("TP6021").alias("rate")).where(F.col("rate").isNotNull())
-    return exact_quantiles(rates, "rate", [0.5], ["poverty_rate"], ["code"]).drop("n")
+    return exact_quantiles(rates, "rate", [0.5], ["poverty_rate"], ["code"],
+                           input_materialized=True).drop("n")
 
 
 # -- unemployment -------------------------------------------------------------
