@@ -189,7 +189,8 @@ def top_terms(comments: DataFrame, k: int = 200, text: str = "commentaire",
                                           F.col("c12").cast("bigint").alias("count"))))
     top = materialize(terms.orderBy(F.col("count").desc(), F.col("term").asc()).limit(k))
     top_count = top.select(F.max("count")).scalar()
-    return top.select("term", "count", (F.col("count") / top_count).alias("weight"))
+    return (top.select("term", "count", (F.col("count") / top_count).alias("weight"))
+            .orderBy(F.col("count").desc(), F.col("term").asc()))
 
 
 def sample_rows(df: DataFrame, n: int, seed: int, key: str) -> DataFrame:

@@ -109,3 +109,56 @@ def test_dunning_score_is_high_for_fixed_pairs(spark):
     terms = {t.term: t["count"] for t in text.top_terms(df, k=10).collect()}
     assert terms.get("front desk") == 40
     assert "front" not in terms and "desk" not in terms
+
+
+def _brute_top_terms(comments, k=200, threshold=30.0):
+    import math as m
+
+    import regex
+
+    stop = set(text.STOP_WORDS)
+    docs = []
+    for c in comments:
+        toks = [re.sub(r"'s$", "", t) for t in regex.findall(r"[\p{L}\p{N}][\p{L}\p{N}_']+", c.lower())]
+        docs.append([t for t in toks if not re.fullmatch(r"[0-9]+", t) and t not in stop])
+    uni = {}
+    pairs = {}
+    for toks in docs:
+        for t in toks:
+            uni[t] = uni.get(t, 0) + 1
+        for a, b in zip(toks, toks[1:]):
+            pairs[(a, b)] = pairs.get((a, b), 0) + 1
+    n = sum(uni.values())
+
+    def ll(k_, n_, x):
+        return m.log(max(x, 1e-10)) * k_ + m.log(max(1 - x, 1e-10)) * (n_ - k_)
+
+    promoted = {}
+    for (a, b), c12 in pairs.items():
+        c1, c2 = uni[a], uni[b]
+        p, p1 = c2 / n, c12 / c1
+        p2 = (c2 - c12) / (n - c1) if n != c1 else 0.0
+        score = -2 * (ll(c12, c1, p) + ll(c2 - c12, n - c1, p) - ll(c12, c1, p1) - ll(c2 - c12, n - c1, p2))
+        if score > threshold and a != b:
+            promoted[(a, b)] = c12
+    singles = dict(uni)
+    for (a, b), c12 in promoted.items():
+        singles[a] -= c12
+        singles[b] -= c12
+    singles = {w: c for w, c in singles.items() if c > 0}
+    merged = {}
+    for w, c in singles.items():
+        target = w[:-1] if w.endswith("s") and not w.endswith("ss") and w[:-1] in singles else w
+        merged[target] = merged.get(target, 0) + c
+    terms = list(merged.items()) + [(f"{a} {b}", c) for (a, b), c in promoted.items()]
+    terms.sort(key=lambda t: (-t[1], t[0]))
+    top = terms[:k]
+    return [(t, c, c / top[0][1]) for t, c in top]
+
+
+def test_top_terms_match_brute_force(spark, medium_dir):
+    comments = [r.commentaire for r in rv.load_comments(spark, medium_dir).collect()]
+    got = [(r.term, r["count"], r.weight) for r in rv.run_top_terms(spark, medium_dir).collect()]
+    exp = _brute_top_terms(comments)
+    assert [(t, c) for t, c, _ in got] == [(t, c) for t, c, _ in exp]
+    assert all(math.isclose(a[2], b[2]) for a, b in zip(got, exp))
