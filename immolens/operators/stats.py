@@ -133,8 +133,10 @@ def _count_into_bins(values: DataFrame, bounds: DataFrame, keys: list[str],
         bounds = bounds.withColumnRenamed(bins_col, "k")
     if not keys:
         row = scalar_row(bounds, ["lo", "hi", "k"])
+        # No values means no range, and then no bins.
         bounds = values.sparkSession.range(1).select(
-            row["lo"].alias("lo"), row["hi"].alias("hi"), row["k"].alias("k"))
+            row["lo"].alias("lo"), row["hi"].alias("hi"), row["k"].alias("k")
+        ).where(F.col("lo").isNotNull())
     width = (F.col("hi") - F.col("lo")) / F.col("k")
     edges = bounds.select(*keys, "lo", "hi", "k",
                           F.explode(F.sequence(F.lit(1), F.col("k").cast("int"))).alias("bin"))
