@@ -25,27 +25,45 @@ from immolens.sources.landing import PAGES, landed_glob, landed_path
 
 PARSED_SCHEMA = ("page_id bigint, crawl_id string, page_no int, fetched_at timestamp_ntz, "
                  "n_cards int, cards array<struct<card_no:int, price:string, area:string, "
-                 "title:string, href:string, has_link:boolean>>, ingest_batch bigint")
+                 "title:string, href:string, has_link:boolean>>, ingest_batch bigint, "
+                 "run_date date")
+INDEX_SCHEMA = "crawl_id string, run_date date, ingest_batch bigint"
+BATCH_SCHEMA = PARSED_SCHEMA.replace("ingest_batch bigint, ", "")
 #: Layout version of the kept progress and state; a change of layout gets new folders.
-STATE_VERSION = 2
+STATE_VERSION = 3
 BATCH_COLUMN = "ingest_batch"
 
 
-def read_parsed(spark: SparkSession, parsed_path: str) -> DataFrame:
-    return spark.read.schema(PARSED_SCHEMA).parquet(parsed_path).drop(BATCH_COLUMN)
+def read_parsed(spark: SparkSession, parsed_path: str, dates=None) -> DataFrame:
+    """Parsed listing pages kept so far, optionally only those fetched on ``dates``
+    (a partition filter: other dates' files are not opened)."""
+    df = spark.read.schema(PARSED_SCHEMA).parquet(parsed_path)
+    if dates is not None:
+        df = df.where(F.col("run_date").isin(list(dates)))
+    return df.drop(BATCH_COLUMN, "run_date")
 
 
-def refresh_snapshots(parsed: DataFrame, touched: DataFrame, snapshot_path: str,
+def refresh_snapshots(spark: SparkSession, parsed_path: str, index_path: str,
+                      touched: DataFrame, snapshot_path: str,
                       base_url: str = LISTING_SITE) -> None:
-    """Rewrite the dated snapshots that the crawls in ``touched`` contribute to."""
-    spark = parsed.sparkSession
-    dated = parsed.withColumn("run_date", F.to_date("fetched_at"))
-    dates = (dated.join(touched, on="crawl_id", how="left_semi").select("run_date").distinct())
-    crawls = dated.join(dates, on="run_date", how="left_semi").select("crawl_id").distinct()
-    cards = cards_from_parsed(parsed.join(crawls, on="crawl_id", how="left_semi"), base_url)
-    cards = cards.join(dates, on="run_date", how="left_semi").cache()
+    """Rewrite the dated snapshots that the crawls in ``touched`` contribute to.
+
+    The small crawl-to-dates index says which fetch dates the touched crawls
+    span (``affected``) and which crawls appear on those dates; only the pages
+    of those crawls are read back, from the date partitions they live in,
+    since a crawl's first empty page decides which of its cards count.
+    """
+    index = spark.read.schema(INDEX_SCHEMA).parquet(index_path).drop(BATCH_COLUMN).distinct()
+    affected = [r.run_date for r in index.join(touched, on="crawl_id", how="left_semi")
+                .select("run_date").distinct().collect()]
+    if not affected:
+        return
+    crawls = index.where(F.col("run_date").isin(affected)).select("crawl_id").distinct()
+    needed = [r.run_date for r in index.join(crawls, on="crawl_id", how="left_semi")
+              .select("run_date").distinct().collect()]
+    pages = read_parsed(spark, parsed_path, needed).join(crawls, on="crawl_id", how="left_semi")
+    cards = cards_from_parsed(pages, base_url).where(F.col("run_date").isin(affected)).cache()
     try:
-        wanted = [r.run_date for r in dates.collect()]
         present = {r.run_date for r in cards.select("run_date").distinct().collect()}
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -54,7 +72,7 @@ def refresh_snapshots(parsed: DataFrame, touched: DataFrame, snapshot_path: str,
                 (csv_writer(cards.sortWithinPartitions("run_date"), mode="overwrite")
                  .partitionBy("run_date").csv(snapshot_path))
             empty = cards.drop("run_date").limit(0)
-            for day in wanted:
+            for day in affected:
                 if day not in present:
                     # Every card of that day was withdrawn: its snapshot becomes empty.
                     csv_writer(empty, mode="overwrite").csv(
@@ -70,17 +88,23 @@ def extract_listings_stream(spark: SparkSession, source: str, parsed_path: str,
                             max_files_per_trigger: int | None = None,
                             base_url: str = LISTING_SITE, available_now: bool = True):
     """Start the incremental extraction from ``source`` (folder or glob of page
-    files); returns the streaming query."""
+    files); returns the streaming query. Parsed pages go to ``parsed_path``
+    (by batch, then by fetch date) with a crawl-to-dates index beside it."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     pages = reader.parquet(source)
+    index_path = parsed_path.rstrip("/") + "_crawl_dates"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = parsed_listing_pages(batch)
-        parsed.write.mode("overwrite").parquet(os.path.join(parsed_path, f"{BATCH_COLUMN}={batch_id}"))
-        touched = parsed.select("crawl_id").distinct()
-        refresh_snapshots(read_parsed(spark, parsed_path), touched, snapshot_path, base_url)
+        folder = os.path.join(parsed_path, f"{BATCH_COLUMN}={batch_id}")
+        (parsed_listing_pages(batch).withColumn("run_date", F.to_date("fetched_at"))
+         .write.mode("overwrite").partitionBy("run_date").parquet(folder))
+        written = spark.read.schema(BATCH_SCHEMA).parquet(folder)
+        (written.select("crawl_id", "run_date").distinct().write.mode("overwrite")
+         .parquet(os.path.join(index_path, f"{BATCH_COLUMN}={batch_id}")))
+        refresh_snapshots(spark, parsed_path, index_path,
+                          written.select("crawl_id").distinct(), snapshot_path, base_url)
 
     writer = (pages.writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint).outputMode("append"))
