@@ -66,8 +66,11 @@ def write_clustered(df: DataFrame, path: str, partition_by: Sequence[str],
     spark = df.sparkSession
     laid = df
     if range_by:
-        n = files_per_partition or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        laid = laid.repartitionByRange(n, *[*partition_by, *range_by])
+        keys = [*partition_by, *range_by]
+        # Without a fixed count, adaptive execution sizes the range partitions
+        # (and so the files) from the data instead of a preset number.
+        laid = (laid.repartitionByRange(files_per_partition, *keys) if files_per_partition
+                else laid.repartitionByRange(*keys))
     if partition_by or sort_by:
         laid = laid.sortWithinPartitions(*[*partition_by, *sort_by])
     writer = laid.write.mode("overwrite")
