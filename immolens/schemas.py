@@ -6,7 +6,7 @@ produces exactly these column names and types.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.types import StructType
 
 TRANSACTIONS = ("id bigint, date_mutation date, nature_mutation string, "
                 "valeur_fonciere decimal(12,2), code_postal string, commune string, "
@@ -33,5 +33,5 @@ COMMENTS = "review_id bigint, commentaire string"
 
 
 def struct(ddl: str) -> StructType:
-    """The ``StructType`` of a DDL string."""
-    return _parse_datatype_string(ddl)
+    """The ``StructType`` of a DDL string (needs an active Spark session)."""
+    return StructType.fromDDL(ddl)
