@@ -8,7 +8,6 @@ instead of recomputing the plan, and a lost executor costs one re-read.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,16 +107,5 @@ def write_snapshot(df: DataFrame, path: str, date_column: str = "run_date") -> b
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Data files of a written dataset, through Hadoop's file system API."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    out = []
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        name = it.next().getPath().toString()
-        base = os.path.basename(name)
-        if not base.startswith(("_", ".")):
-            out.append(name)
-    return out
+    """Data files of a written dataset (hidden and marker files excluded)."""
+    return sorted(spark.read.text(path).inputFiles())
