@@ -115,10 +115,13 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
 
     Lines equal in all eight sale columns (:func:`sale_keys`) are kept once,
     then :func:`typed_sale_lines` applies. ``id`` is a distinct 64-bit integer
-    per line.
+    per line, the same each time the plan is computed with the same settings.
     """
     lines = typed_sale_lines(sale_keys(raw).dropDuplicates())
-    return lines.select(F.monotonically_increasing_id().alias("id"), *SALE_COLUMNS)
+    # Sorting each deduplicated partition by its key fixes the row order, so a
+    # recomputed partition (a lost executor, a second action) gets the same ids.
+    ordered = lines.sortWithinPartitions(*SALE_COLUMNS)
+    return ordered.select(F.monotonically_increasing_id().alias("id"), *SALE_COLUMNS)
 
 
 def with_unit_price(df: DataFrame) -> DataFrame:

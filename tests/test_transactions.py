@@ -76,3 +76,10 @@ def test_unit_price_summary_edge_case(spark):
         "code_postal string, valeur_fonciere decimal(12,2), surface_reelle_bati decimal(10,2)")
     (row,) = tx.dept_price_summary(df).collect()
     assert (row.dept, row.nb_transactions, row.prix_m2_moyen) == ("01", 3, 20.0)
+
+
+def test_ids_are_stable_across_actions(spark, odd_dir):
+    df = tx.load_transactions(spark, odd_dir)
+    first = {(r.id, r.commune, r.date_mutation, r.valeur_fonciere) for r in df.collect()}
+    again = {(r.id, r.commune, r.date_mutation, r.valeur_fonciere) for r in df.collect()}
+    assert first == again
