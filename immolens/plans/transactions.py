@@ -21,7 +21,7 @@ from immolens.functions import (
     require_columns,
     unit_price,
 )
-from immolens.sources.delimited import write_csv
+from immolens.sources.delimited import scan_delimited, write_csv
 from immolens.sources.landing import SALES, read_landed
 from immolens.sources.tables import write_table
 from immolens.session import export_path
@@ -160,6 +160,16 @@ def run_ingest_transactions(spark: SparkSession, landing_dir: str) -> DataFrame:
     return stored
 
 
+def ingest_sales_file(spark: SparkSession, path: str, sep: str = "|",
+                      encoding: str = "UTF-8") -> DataFrame:
+    """Ingest the original delimited sales file(s) at ``path`` (pipe-separated by
+    default, headers as published, e.g. ``Valeur fonciere``): read every column
+    as text, clean with :func:`clean_transactions`, store as table
+    ``transactions`` and return the stored rows."""
+    raw = scan_delimited(spark, path, sep=sep, encoding=encoding)
+    return write_table(clean_transactions(raw), TRANSACTIONS_TABLE)
+
+
 def dept_price_summary(transactions: DataFrame) -> DataFrame:
     """Department summary from clean sale lines."""
     return dept_price_stats(with_unit_price(transactions))

@@ -83,3 +83,18 @@ def test_ids_are_stable_across_actions(spark, odd_dir):
     first = {(r.id, r.commune, r.date_mutation, r.valeur_fonciere) for r in df.collect()}
     again = {(r.id, r.commune, r.date_mutation, r.valeur_fonciere) for r in df.collect()}
     assert first == again
+
+
+def test_ingest_from_pipe_separated_file(spark, tmp_path):
+    # A sales file made up for the test, with published-style headers.
+    text = ("Date mutation|Nature mutation|Valeur fonciere|Code postal|Commune|Type local|"
+            "Surface reelle bati|Nombre pieces principales|Section\n"
+            "03/02/2024|Vente|250000,00|1000|BOURG|Maison|100|4|AB\n"
+            "03/02/2024|Vente|250000,00|1000|BOURG|Maison|100|4|AB\n"
+            "04/02/2024|Vente||75001|PARIS|Appartement|50|2|CD\n")
+    path = tmp_path / "ventes.txt"
+    path.write_text(text, encoding="utf-8")
+    rows = tx.ingest_sales_file(spark, str(path)).drop("id").collect()
+    assert [tuple(r) for r in rows] == [
+        (dt.date(2024, 2, 3), "Vente", Decimal("250000.00"), "01000", "BOURG", "Maison",
+         Decimal("100.00"), 4)]
