@@ -17,6 +17,9 @@ Layout:
   ``(spark, landing_dir)`` and returns the job's result.
 * ``streaming`` -- incremental versions of the sales ingest and the listing
   extraction on Structured Streaming.
+* ``schemas``   -- the column names and types of the stored tables.
+
+``python -m immolens <job> <landing_dir>`` runs any job from the command line.
 """
 
 __version__ = "0.1.0"
