@@ -52,7 +52,7 @@ def scan_geojson(spark: SparkSession, path: str, code_property: str = "code") ->
     """One ``(code, geom_type, polygons, n_points)`` row per feature of GeoJSON
     FeatureCollection files."""
     raw = (spark.read.option("multiLine", True)
-           .schema(f"features array<struct<properties:map<string,string>, geometry:string>>")
+           .schema("features array<struct<properties:map<string,string>, geometry:string>>")
            .json(path))
     feats = raw.select(F.explode("features").alias("f")).select(
         F.col("f.properties").getItem(code_property).alias("code"),
