@@ -56,3 +56,11 @@ def test_month_partitions_prune_selection(spark, small_dir):
     sel = mk.market_selection(stored, start="2024-03-01", end="2024-03-31")
     plan = _plan(sel)
     assert re.search(r"PartitionFilters: \[[^\]]*sale_month", plan)
+
+
+def test_dimensions_are_broadcast_at_run_time(spark, small_dir):
+    df = reg.run_region_price_stats(spark, small_dir)
+    df.collect()
+    final = _plan(df)
+    assert "isFinalPlan=true" in final
+    assert "BroadcastHashJoin" in final and "SortMergeJoin" not in final
