@@ -155,6 +155,17 @@ def parse_tables(html: str | None) -> list[tuple[list[str] | None, list[list[str
     return out
 
 
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Give per-page Python parsing every core when the input is coarser than the
+    cluster (few large files): a round-robin repartition before parsing. With
+    at least as many input splits as cores the pages are parsed where they are
+    read, without a shuffle."""
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 TABLE_CELLS_SCHEMA = ("page_id bigint, table_no int, row_no int, header array<string>, "
                       "cells array<string>")
 
@@ -173,7 +184,8 @@ def extract_html_tables(pages: DataFrame, id_col: str = "page_id",
                         recs.append((int(pid), t_no, r_no, header, cells))
             yield pd.DataFrame(recs, columns=["page_id", "table_no", "row_no", "header", "cells"])
 
-    return pages.select(F.col(id_col), F.col(html_col)).mapInPandas(parse, TABLE_CELLS_SCHEMA)
+    src = spread_for_parsing(pages.select(F.col(id_col), F.col(html_col)))
+    return src.mapInPandas(parse, TABLE_CELLS_SCHEMA)
 
 
 # -- listing cards --------------------------------------------------------------
@@ -306,4 +318,4 @@ def extract_listing_cards(pages: DataFrame, id_col: str = "page_id", html_col: s
             out["cards"] = cards
             yield out
 
-    return src.mapInPandas(parse, schema)
+    return spread_for_parsing(src).mapInPandas(parse, schema)
