@@ -64,16 +64,18 @@ def output_root(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for streaming progress and lineage cuts.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``; only when
-    that is unset does it fall back to ``checkpoints`` under
-    :func:`output_root`, which is shared storage too.
+    It is the folder the cluster names in ``spark.checkpoint.dir``, else the one in
+    ``immolens.output.dir``. In local mode it falls back to ``checkpoints`` under
+    :func:`output_root`; on a cluster that would be one machine's disk, so there
+    a missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = os.path.join(output_root(spark), "checkpoints")
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        root = spark.conf.get(OUTPUT_DIR_CONF, None)
+        if not root:
+            raise ValueError("On a cluster, name a folder that all machines share in spark.checkpoint.dir "
+                             f"or {OUTPUT_DIR_CONF}: intermediate tables are written there.")
+    return (root or os.path.join(output_root(spark), "checkpoints")).rstrip("/")
 
 
 def table_path(spark: SparkSession, name: str) -> str:
@@ -86,7 +88,7 @@ def export_path(spark: SparkSession, name: str) -> str:
     return os.path.join(output_root(spark), "exports", name)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute ``df`` once and cut its lineage with a written table.
 
     Used where an operator reads the same input in several passes (bounds,
@@ -94,9 +96,34 @@ def materialize(df: DataFrame) -> DataFrame:
     Parquet under ``materialized/`` in the checkpoint folder (columnar and
     compressed, so later passes read only the columns they use), and a lost
     executor re-reads files instead of recomputing the plan. Each call writes
-    a folder of its own; expire them with the checkpoint folder's retention.
+    a folder of its own. :func:`release_materialized` deletes the folders once
+    their results have been used; otherwise they go when the session's JVM ends.
     """
     spark = df.sparkSession
     path = os.path.join(checkpoint_root(spark), "materialized", uuid.uuid4().hex)
-    df.write.mode("errorifexists").parquet(path)
+    folder, files = _hadoop_path(spark, path)
+    files.deleteOnExit(folder)
+    _materialized.append(path)
+    df.write.mode("errorifexists").option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: Folders that this process wrote and has not deleted yet.
+_materialized: list[str] = []
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    """``path`` and the file system that holds it, as Hadoop's objects."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(context._jsc.hadoopConfiguration())
+
+
+def release_materialized(spark: SparkSession) -> int:
+    """Delete what :func:`materialize` has written in this process, and return how many
+    folders that were. Frames that still read them can't be used afterwards."""
+    n = len(_materialized)
+    while _materialized:
+        folder, files = _hadoop_path(spark, _materialized.pop())
+        files.delete(folder, True)
+    return n
