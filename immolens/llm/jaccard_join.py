@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,13 +61,13 @@ def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray]:
     """
     bounds = [1]
     while bounds[-1] < 1 << 40:
-        bounds.append(max(bounds[-1] + 1, bounds[-1] * 100 // percent + 1, bounds[-1] * 13 // 10))
+        bounds.append(max(bounds[-1] + 1, bounds[-1] * 100 // percent + 1, bounds[-1] * 14 // 10))
     tops = np.array(bounds)
     return tops, 2 * tops * (100 - percent) // (100 + percent) + 1
 
 
 def signatures(grams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each part of every set, and the set that it belongs to.
+    """Hash of each part of every set, and the set that it belongs to. The lowest 7 bits are the size class.
 
     A set takes part in its own class and, if a larger set there can be similar, in
     the next one. Sets that can be similar only when equal have no signatures.
@@ -93,7 +94,7 @@ def signatures(grams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.
         order = np.argsort(part, kind="stable")
         ends = np.concatenate([[0], np.cumsum(np.bincount(part, minlength=len(total)))])
         running = np.concatenate([np.zeros(1, _U64), np.cumsum(mix(mine[order] + _U64(0x9E3779B97F4A7C15)))])
-        out.append(mix(mix(total) + running[ends[1:]] - running[ends[:-1]]))
+        out.append(mix(mix(total) + running[ends[1:]] - running[ends[:-1]]) & ~_U64(127) | np.repeat(kind[chosen], n).astype(_U64))
         owners.append(np.repeat(chosen, n))
     if not out:
         return np.zeros(0, _U64), np.zeros(0, np.int64)
@@ -219,44 +220,55 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     described = materialize(docs.mapInArrow(describe, "doc_id long, n_shingles long, whole long, signatures array<long>"))
     usable = described.where("n_shingles > 0 and doc_id is not null")
-    # Of equal sets only the first document goes on.
-    firsts = usable.groupBy("whole").agg(F.min(F.struct("doc_id", "n_shingles", "signatures")).alias("d"))
-    member = firsts.select(F.col("d.doc_id").alias("doc_id"), F.col("d.n_shingles").alias("n"),
-                           F.explode("d.signatures").alias("signature"))
-    groups = member.groupBy("signature").agg(
-        F.count("*").alias("members"), F.bit_xor(F.xxhash64("doc_id")).alias("who"), F.sum("n").alias("grams")
-    ).where("members > 1")
-    # Many parts bring the same documents together: one of them is enough.
-    groups = groups.groupBy("members", "who", "grams").agg(F.min("signature").alias("signature"))
+    repeated = usable.select(F.explode("signatures").alias("signature")).groupBy("signature").agg(
+        F.count("*").alias("n")).where("n > 1").select("signature")
+    # From here on, equal sets are one: they go by their hash. In each size class they are a node of their own.
+    met = materialize(usable.select("whole", "n_shingles", F.explode("signatures").alias("signature")).join(
+        repeated, "signature").distinct().withColumn("node", F.xxhash64("whole", F.col("signature").bitwiseAND(127))))
+    groups = met.groupBy("signature").agg(
+        F.count("*").alias("members"), F.bit_xor("node").alias("who"), F.min("node").alias("first"),
+        F.sum("n_shingles").alias("grams")).where("members > 1")
+    # Many parts bring the same sets together: one of them is enough.
+    groups = groups.groupBy("members", "who", "first", "grams").agg(F.min("signature").alias("signature"))
+    met = materialize(met.join(groups.select("signature", "first", "grams"), "signature"))
+    # Sets of a class that meet, directly or by others, share one tree if it isn't too large for that.
+    met = met.join(connected_components(met.select(F.col("node").alias("a"), F.col("first").alias("b"))), "node")
+    total = met.select("root", "whole", "n_shingles").distinct().groupBy("root").agg(F.sum("n_shingles").alias("total"))
     blocks = F.ceil(F.col("grams") / TREE_GRAMS).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    met = materialize(member.join(groups, "signature").select(
-        "doc_id", "signature", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
-    ).select("doc_id", F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")).alias("tree")).distinct())
+    own = F.pmod(F.xxhash64("whole"), blocks).cast("int")
+    met = met.join(total, "root")
+    met = materialize(met.where(F.col("total") <= TREE_GRAMS).select("whole", F.col("root").alias("tree")).union(
+        met.where(F.col("total") > TREE_GRAMS).select(
+            "whole", "signature", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")).select(
+            "whole", F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")))).distinct())
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             grams, counts = gram_sets(part["text"], size)
-            yield pa.RecordBatch.from_arrays([part["doc_id"], list_column(grams.view(np.int64), counts, pa.int64())],
-                                             names=["doc_id", "grams"])
+            sets = list_column(grams.view(np.int64), counts, pa.int64())
+            doc = pc.list_parent_indices(part["trees"])
+            yield pa.RecordBatch.from_arrays([part["trees"].flatten(), part["whole"].take(doc), sets.take(doc)],
+                                             names=["tree", "whole", "grams"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in grouped(batches, "tree"):
-            ids = group["doc_id"].to_numpy()
+            ids = group["whole"].to_numpy()
             sets = [s.values.to_numpy().view(_U64) for s in group["grams"]]
             links = np.array(similar_sets(sets, percent), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(ids[links[:, 0]]), pa.array(ids[links[:, 1]])], names=["a", "b"])
 
-    candidates = docs.join(met.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi")
-    sets = candidates.dropDuplicates(["doc_id"]).mapInArrow(shingle, "doc_id long, grams array<long>")
-    links = sets.join(met, "doc_id").repartition("tree").sortWithinPartitions("tree").mapInArrow(join, "a long, b long")
-    roots = connected_components(materialize(links))
-    first_of = firsts.select("whole", F.col("d.doc_id").alias("node")).join(roots, "node", "left").select(
-        "whole", F.coalesce("root", "node").alias("root"))
-    linked = described.select("doc_id", "n_shingles", F.when(
-        F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("whole")).alias("whole"))
-    return linked.join(first_of, "whole", "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
+    # The first document with each set brings it to its trees.
+    holders = usable.join(met.groupBy("whole").agg(F.collect_set("tree").alias("trees")), "whole").groupBy("whole", "trees").agg(
+        F.min("doc_id").alias("doc_id"))
+    sets = docs.join(holders.hint("shuffle_hash"), "doc_id").mapInArrow(shingle, "tree long, whole long, grams array<long>")
+    links = sets.repartition("tree").sortWithinPartitions("tree").mapInArrow(join, "a long, b long")
+    roots = connected_components(materialize(links)).withColumnRenamed("node", "whole")
+    grouped_docs = described.select("doc_id", "n_shingles", F.when(
+        F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("whole")).alias("whole")).join(
+        roots, "whole", "left").select("doc_id", "n_shingles", F.coalesce("root", "whole").alias("component"))
+    smallest = grouped_docs.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return grouped_docs.join(smallest, "component", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def run_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
