@@ -9,14 +9,15 @@ Python worker and starts anew after ``CACHED_WORDS`` words.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 
 import numpy as np
 import pyarrow as pa
 
-from immolens.llm.words import SPACED, ranges, split_words
+from immolens.llm.words import SPACED, Words, ranges, split_words
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 2_000_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -34,34 +35,54 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
+        whole, word, stop = self._plain(["a.", "a", "."])
+        self._stops_apart = whole == word + stop
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[int, int] = {}
+        self._hashes = np.zeros(0, np.uint64)  # of the known words, sorted
+        self._slots = np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.uint32)
         self._ends = np.zeros(1, np.int64)
 
-    def _learn(self, words: list[str], hashes: list[int]) -> None:
-        found = [e.ids for e in self._tokenizer.encode_batch(words, add_special_tokens=False)]
-        self._known.update(zip(hashes, range(len(self._ends) - 1, len(self._ends) - 1 + len(words))))
-        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum([len(i) for i in found])])
-        self._ids = np.concatenate([self._ids, np.array([i for ids in found for i in ids], np.uint32)])
+    def _plain(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch(words, add_special_tokens=False)]
+
+    def _learn(self, words: list[str], hashes: np.ndarray) -> None:
+        found = self._plain(words)
+        slots = np.arange(len(words)) + len(self._ends) - 1
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
+        self._ids = np.concatenate([self._ids, np.fromiter(itertools.chain.from_iterable(found), np.uint32)])
+        hashes, slots = np.concatenate([self._hashes, hashes]), np.concatenate([self._slots, slots])
+        order = np.argsort(hashes, kind="stable")
+        self._hashes, self._slots = hashes[order], slots[order]
+
+    def _words(self, texts: pa.Array) -> Words:
+        """Words of the texts; a full stop or comma after a letter is a word of its own if the tokenizer sees it so."""
+        words = split_words(texts, SPACED)
+        if not self._stops_apart or not len(words.starts):
+            return words
+        last, before = words.data[words.ends - 1], words.data[np.maximum(words.ends - 2, 0)]
+        stop = ((last == 44) | (last == 46)) & (words.ends - words.starts > 1) & (((before | 32) >= 97) & ((before | 32) <= 122))
+        pieces = 1 + stop
+        starts, ends = np.repeat(words.starts, pieces), np.repeat(words.ends, pieces)
+        tail = np.cumsum(pieces)[stop] - 1
+        starts[tail] = ends[tail] - 1
+        ends[tail - 1] -= 1
+        return Words(words.data, starts, ends, np.concatenate([[0], np.cumsum(pieces)])[words.first])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, each followed by ``end_id``, and how many each has.
         A null text counts as empty."""
-        if len(self._known) > CACHED_WORDS:
+        if len(self._hashes) > CACHED_WORDS:
             self._forget()
-        words = split_words(texts, SPACED)
+        words = self._words(texts)
         distinct, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        hashes = distinct.tolist()
-        new = [k for k, h in enumerate(hashes) if h not in self._known]
-        if new:
-            at = first[new]
-            data = words.data.tobytes()
-            self._learn([data[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())],
-                        [hashes[k] for k in new])
-        slot = np.fromiter(map(self._known.__getitem__, hashes), np.int64, len(hashes))[which]
+        new = ~np.isin(distinct, self._hashes, assume_unique=True)
+        if new.any():
+            data, at = words.data.tobytes(), first[new]
+            self._learn([data[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())], distinct[new])
+        slot = self._slots[np.searchsorted(self._hashes, distinct)][which]
         sizes = self._ends[slot + 1] - self._ends[slot]
         before = np.concatenate([[0], np.cumsum(sizes)])[words.first]
         ends = before[1:] + np.arange(len(texts))
