@@ -52,8 +52,9 @@ def gram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @functools.lru_cache
-def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Upper bounds of classes of set sizes, and into how many parts each class deals its n-grams.
+def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Upper bounds of classes of set sizes, in how many n-grams two similar sets of a class can differ,
+    and into how many parts the class deals its n-grams.
 
     Sets a and b with a similarity of ``percent`` differ in at most
     (a + b) * (100 - percent) / (100 + percent) n-grams, and their classes are the
@@ -63,16 +64,18 @@ def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray]:
     while bounds[-1] < 1 << 40:
         bounds.append(max(bounds[-1] + 1, bounds[-1] * 100 // percent + 1, bounds[-1] * 14 // 10))
     tops = np.array(bounds)
-    return tops, 2 * tops * (100 - percent) // (100 + percent) + 1
+    differ = 2 * tops * (100 - percent) // (100 + percent)
+    return tops, differ, np.where(differ > 0, differ + differ // 12 + 3, 1)
 
 
 def signatures(grams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each part of every set, and the set that it belongs to. The lowest 7 bits are the size class.
 
     A set takes part in its own class and, if a larger set there can be similar, in
-    the next one. Sets that can be similar only when equal have no signatures.
+    the next one. Sets that can be similar only when equal have no signatures. Empty parts
+    say little and are left out, unless so many are empty that the others might all differ.
     """
-    tops, parts = size_classes(percent)
+    tops, differ, parts = size_classes(percent)
     own = np.searchsorted(tops, counts)
     starts = np.cumsum(counts) - counts
     out, owners = [], []
@@ -92,10 +95,13 @@ def signatures(grams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.
         part = base[place] + (mix(mine) % n[place].astype(_U64)).astype(np.int64)
         total = np.repeat(mix((kind[chosen] + 1).astype(_U64)), n) + ranges(np.zeros(len(n), np.int64), n).astype(_U64)
         order = np.argsort(part, kind="stable")
-        ends = np.concatenate([[0], np.cumsum(np.bincount(part, minlength=len(total)))])
+        filled = np.bincount(part, minlength=len(total))
+        ends = np.concatenate([[0], np.cumsum(filled)])
         running = np.concatenate([np.zeros(1, _U64), np.cumsum(mix(mine[order] + _U64(0x9E3779B97F4A7C15)))])
-        out.append(mix(mix(total) + running[ends[1:]] - running[ends[:-1]]) & ~_U64(127) | np.repeat(kind[chosen], n).astype(_U64))
-        owners.append(np.repeat(chosen, n))
+        owner = np.repeat(np.arange(len(chosen)), n)
+        telling = (filled > 0) | (np.bincount(owner, filled > 0) <= differ[kind[chosen]])[owner]
+        out.append((mix(mix(total) + running[ends[1:]] - running[ends[:-1]]) & ~_U64(127) | np.repeat(kind[chosen], n).astype(_U64))[telling])
+        owners.append(chosen[owner[telling]])
     if not out:
         return np.zeros(0, _U64), np.zeros(0, np.int64)
     return np.concatenate(out), np.concatenate(owners)
@@ -117,6 +123,7 @@ class PrefixTree:
         self.root = _Node(np.zeros(0, np.int64), 0)
         self.root.least = 1 << 60
         self.percent, self.inside = percent, np.zeros(universe, bool)
+        self.branches: dict[int, set[int]] = {}  # by n-gram: the root's branches with sets that hold it early
         self.parent: list[int] = []
         self.links: list[tuple[int, int]] = []
 
@@ -130,13 +137,18 @@ class PrefixTree:
         me = len(self.parent)
         self.parent.append(me)
         self.inside[grams] = True
-        self._search(me, grams)
+        # Of two similar sets in one order, the first shared n-gram is among these of both.
+        early = grams[:len(grams) - -(-self.percent * len(grams) // 100) + 1].tolist()
+        near = set().union(*(self.branches.get(g, ()) for g in early))
+        self._search(me, grams, [self.root.children[b] for b in near])
         self.inside[grams] = False
         self._insert(me, grams)
+        for g in early:
+            self.branches.setdefault(g, set()).add(int(grams[0]))
 
-    def _search(self, me: int, grams: np.ndarray) -> None:
+    def _search(self, me: int, grams: np.ndarray, branches: list[_Node]) -> None:
         share = self.percent, 100 + self.percent
-        todo = [(self.root, 0, 0)]
+        todo = [(branch, 0, 0) for branch in branches]
         while todo:
             node, depth, common = todo.pop()
             if node.linked is not None and self._find(node.linked) == self._find(me):
