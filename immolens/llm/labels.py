@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 #: Labelled documents that a model is trained on, at most. It bounds the time and memory
 #: of training, which happens in one place; scoring and corpus statistics cover every row.
-TRAINING_ROWS = 16_000
+TRAINING_ROWS = 12_000
 
 
 def held_out(doc_id: Column) -> Column:

@@ -101,16 +101,28 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS, n_term
 
     rows = training_rows(docs, labels, "toxic", limit).mapInArrow(terms_of, "label int, terms binary").toArrow()
     truth = rows["label"].to_numpy().astype(float)
-    lists = [np.frombuffer(t.as_py(), np.uint32) for t in rows["terms"]]
+    share = truth.mean() if len(truth) else 0.0
+
+    def surprise(held: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+        """How far the toxic documents with a term are from what its frequency lets expect."""
+        off = np.abs(toxic - held * share) / np.sqrt(held * share * (1 - share) + 1e-9)
+        return np.where(held < min_docs, 0, off)
+
+    # Counts by the first bits of the hashes leave few terms to be counted one by one.
+    held, toxic = np.zeros(1 << 22), np.zeros(1 << 22)
+    for label, terms in zip(truth, rows["terms"]):
+        group = np.frombuffer(terms.as_py(), np.uint32) >> 10
+        np.add.at(held, group, 1)
+        np.add.at(toxic, group, label)
+    odd = surprise(held, toxic)
+    odd = odd > max(np.partition(odd, -4 * n_terms)[-4 * n_terms], 0)
+    lists = [t[odd[t >> 10]] for t in (np.frombuffer(t.as_py(), np.uint32) for t in rows["terms"])]
     terms = np.concatenate([np.zeros(0, np.uint32), *lists])
     texts = np.repeat(np.arange(len(lists)), [len(t) for t in lists])
     distinct, code, held = np.unique(terms, return_inverse=True, return_counts=True)
-    toxic = np.bincount(code, truth[texts], len(distinct))
-    share = truth.mean() if len(truth) else 0.0
-    surprise = np.abs(toxic - held * share) / np.sqrt(held * share * (1 - share) + 1e-9)
-    surprise[held < min_docs] = -1
-    best = np.argsort(-surprise, kind="stable")[:n_terms]
-    model = FactorizationMachine(distinct[np.sort(best[surprise[best] > 0])], factors)
+    odd = surprise(held, np.bincount(code, truth[texts], len(distinct)))
+    best = np.argsort(-odd, kind="stable")[:n_terms]
+    model = FactorizationMachine(distinct[np.sort(best[odd[best] > 0])], factors)
     if len(model.terms):
         model.fit(*model.known(terms, texts), truth, steps, penalty)
     return model
