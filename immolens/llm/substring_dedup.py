@@ -83,13 +83,13 @@ def repeated_spans(docs: DataFrame, size: int = 20) -> DataFrame:
         describe, "doc_id long, minimiser array<long>, run array<long>, start array<int>, count array<int>"))
     runs = described.select("doc_id", F.explode(F.arrays_zip("minimiser", "run", "start", "count")).alias("r")).select(
         "doc_id", "r.*")
-    repeated = described.select(F.explode(F.arrays_zip("minimiser", "run")).alias("r")).groupBy("r.minimiser").agg(
-        F.count("*").alias("n"), (F.min("r.run") != F.max("r.run")).alias("mixed")).where("n > 1").drop("n")
+    repeated = described.select(F.explode("minimiser").alias("minimiser")).groupBy("minimiser").agg(
+        F.count("*").alias("n")).where("n > 1").drop("n")
     met = materialize(runs.join(repeated, "minimiser"))
 
     place = F.struct("doc_id", "start")
-    firsts = met.groupBy("minimiser", "run", "mixed").agg(F.min(F.struct("doc_id", "start", "count")).alias("first"))
-    copies = met.join(firsts.drop("mixed"), ["minimiser", "run"]).where(
+    firsts = materialize(met.groupBy("minimiser", "run").agg(F.min(F.struct("doc_id", "start", "count")).alias("first")))
+    copies = met.join(firsts, ["minimiser", "run"]).where(
         place != F.struct("first.doc_id", "first.start")).select("doc_id", "start", "count")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,9 +103,10 @@ def repeated_spans(docs: DataFrame, size: int = 20) -> DataFrame:
                     pa.array([hashes[a:b].tobytes() for a, b in zip(first + start, first + start + count + size - 1)],
                              pa.binary())], names=["doc_id", "start", "minimiser", "packed"])
 
-    todo = firsts.where("mixed").groupBy("first.doc_id").agg(
+    mixed = firsts.groupBy("minimiser").agg(F.count("*").alias("runs")).where("runs > 1").drop("runs")
+    todo = firsts.join(mixed, "minimiser").groupBy("first.doc_id").agg(
         F.collect_list(F.struct("first.start", "first.count", "minimiser")).alias("runs"))
-    packed = known.dropDuplicates(["doc_id"]).join(todo.hint("shuffle_hash"), "doc_id").mapInArrow(
+    packed = known.join(todo.hint("shuffle_hash"), "doc_id").mapInArrow(
         pack, "doc_id long, start int, minimiser long, packed binary")
     width = 8 * size
     windows = materialize(packed.select("doc_id", "start", "minimiser", "packed", F.explode(
