@@ -59,8 +59,9 @@ def _distributed(values: DataFrame, by: list[str], probs, names) -> DataFrame:
     spark = values.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = values.groupBy(*by, "__x").agg(F.count(F.lit(1)).alias("__c"))
-    ranged = (counts.repartitionByRange(parts, *by, "__x")
-              .withColumn("__pid", F.spark_partition_id()))
+    # Written once: read twice below, and a second run could draw other range borders.
+    ranged = materialize(counts.repartitionByRange(parts, *by, "__x")
+                         .withColumn("__pid", F.spark_partition_id()))
     local = Window.partitionBy("__pid", *by).orderBy("__x").rowsBetween(
         Window.unboundedPreceding, -1)
     ranked = ranged.withColumn("__before", F.coalesce(F.sum("__c").over(local), F.lit(0)))

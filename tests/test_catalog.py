@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows
+from table_checks import assert_same_rows, duck_rows
 from immolens.plans import catalog as cat
 from immolens.sources.landing import CATALOG, read_landed
 

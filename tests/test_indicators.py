@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows
+from table_checks import assert_same_rows, duck_rows
 from immolens.functions.headers import MissingColumnsError
 from immolens.plans import indicators as ind
 from immolens.plans import regions as reg

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_rows
+from table_checks import assert_same_rows, duck_rows
 from immolens.operators import stats
 from immolens.plans import analytics as an
 from immolens.plans import market as mk

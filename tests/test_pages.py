@@ -112,3 +112,11 @@ def test_region_indicators_from_pages(spark, medium_dir):
     assert rows["01"].poverty_rate == 19.6 and rows["01"].taux_chomage == 11.9
     assert rows["44"].income_median is None
     assert len({r.ingested_at for r in rows.values()}) == 1
+
+
+def test_tables_in_noscript_count_and_first_link_with_href_wins():
+    """Made-up markup."""
+    assert parse_tables("<noscript><table><tr><td>1</td></tr></table></noscript>")
+    card, = parse_cards('<li class="c-pa-list"><ul><li class="c-pa-item"><a class="c-pa-link">x</a>'
+                        '<a class="c-pa-link" title="t" href="/b">y</a></li></ul></li>')
+    assert (card["title"], card["href"]) == ("t", "/b")

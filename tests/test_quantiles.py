@@ -50,3 +50,15 @@ def test_global_quantiles(spark, limit):
     empty = spark.createDataFrame([], "x double")
     (e,) = exact_quantiles(empty, "x", [0.5], ["m"], max_group_rows=limit).collect()
     assert e.m is None and e.n == 0
+
+
+def test_large_groups_without_exchange_reuse(spark):
+    """Ranks must not depend on Spark reading one shuffle twice."""
+    df = spark.range(300_000).selectExpr("id % 3 AS g", "CAST(xxhash64(id) % 1000000007 AS DOUBLE) AS x")
+    expected = {r.g: r.m for r in df.groupBy("g").agg(F.percentile("x", F.lit(0.5)).alias("m")).collect()}
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = {r.g: r.m for r in exact_quantiles(df, "x", [0.5], ["m"], by=["g"], max_group_rows=0).collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert got == expected

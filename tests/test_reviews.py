@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows
+from table_checks import assert_same_rows, duck_rows
 from immolens.operators import text
 from immolens.plans import reviews as rv
 

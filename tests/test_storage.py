@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_rows
+from table_checks import assert_same_rows, duck_rows
 from immolens.plans import storage as st
 from immolens.plans import transactions as tx
 from immolens.sources.tables import list_files

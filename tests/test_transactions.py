@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows
+from table_checks import assert_same_rows, duck_rows
 from immolens.functions.headers import MissingColumnsError
 from immolens.plans import transactions as tx
 
@@ -98,3 +98,11 @@ def test_ingest_from_pipe_separated_file(spark, tmp_path):
     assert [tuple(r) for r in rows] == [
         (dt.date(2024, 2, 3), "Vente", Decimal("250000.00"), "01000", "BOURG", "Maison",
          Decimal("100.00"), 4)]
+
+
+def test_figures_do_not_sort_sale_lines(spark, small_dir):
+    from immolens.plans import transactions
+
+    plan = transactions.dept_price_stats(transactions.with_unit_price(
+        transactions.load_sale_lines(spark, small_dir)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1  # the result's own order
