@@ -207,17 +207,17 @@ def run_price_vs_population(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def run_property_type_values(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Property types offered for filtering."""
-    return property_types(tx.load_transactions(spark, landing_dir))
+    return property_types(tx.load_sale_lines(spark, landing_dir))
 
 
 def run_price_bounds(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Domain of the price-per-m² filter."""
-    return price_bounds(tx.load_transactions(spark, landing_dir))
+    return price_bounds(tx.load_sale_lines(spark, landing_dir))
 
 
 def run_dept_summary_page(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Page 2 (ten departments per page) of the rounded department summary."""
-    return summary_page(tx.dept_price_summary(tx.load_transactions(spark, landing_dir)), 2, 10)
+    return summary_page(tx.dept_price_summary(tx.load_sale_lines(spark, landing_dir)), 2, 10)
 
 
 def run_selection_preview(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -120,7 +120,7 @@ def _indicators(spark: SparkSession, landing_dir: str) -> tuple[DataFrame, ...]:
 
 def run_region_price_stats(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Sales count and mean price per m² per region."""
-    return region_price_stats(tx.load_transactions(spark, landing_dir),
+    return region_price_stats(tx.load_sale_lines(spark, landing_dir),
                               load_mapping(spark, landing_dir))
 
 
@@ -132,7 +132,7 @@ def run_indicator_rollup_by_region(spark: SparkSession, landing_dir: str) -> Dat
 def run_region_analysis(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Prices and indicators per region, stored as table ``region_analysis``."""
     pop, inc, unemp, pov = _indicators(spark, landing_dir)
-    df = region_analysis(tx.load_transactions(spark, landing_dir),
+    df = region_analysis(tx.load_sale_lines(spark, landing_dir),
                          load_mapping(spark, landing_dir), pop, inc, unemp, pov)
     return write_table(df, REGION_ANALYSIS_TABLE)
 
@@ -140,7 +140,7 @@ def run_region_analysis(spark: SparkSession, landing_dir: str) -> DataFrame:
 def run_dept_market_indicators(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Department sales figures next to the four indicators."""
     pop, inc, unemp, pov = _indicators(spark, landing_dir)
-    summary = tx.dept_price_summary(tx.load_transactions(spark, landing_dir))
+    summary = tx.dept_price_summary(tx.load_sale_lines(spark, landing_dir))
     return dept_market_indicators(summary, pop, inc, unemp, pov)
 
 

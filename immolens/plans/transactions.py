@@ -147,6 +147,11 @@ def dept_price_stats(priced: DataFrame, key: str = "dept") -> DataFrame:
             .orderBy(key))
 
 
+def load_sale_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Clean sale lines without ids (lazy), for figures that need none: ids cost a sort of every line."""
+    return typed_sale_lines(sale_keys(read_landed(spark, landing_dir, SALES)).dropDuplicates())
+
+
 def load_transactions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Clean sale lines straight from the landed raw sales file (lazy)."""
     return clean_transactions(read_landed(spark, landing_dir, SALES))
@@ -178,6 +183,6 @@ def dept_price_summary(transactions: DataFrame) -> DataFrame:
 def run_dept_price_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Flagship: sales count and mean price per m² per department, stored as
     table ``spark_dept_analysis`` and returned in department order."""
-    stored = write_table(dept_price_summary(load_transactions(spark, landing_dir)),
+    stored = write_table(dept_price_summary(load_sale_lines(spark, landing_dir)),
                          DEPT_SUMMARY_TABLE)
     return stored.orderBy("dept")

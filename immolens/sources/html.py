@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SPACES = re.compile(r"\s+")  # str patterns: includes U+00A0 and U+202F
-_SKIP = {"script", "style", "template", "noscript"}
+_SKIP = {"script", "style"}
 _VOID = {"br", "img", "hr", "meta", "link", "input", "wbr", "col", "source", "area", "base"}
 
 
@@ -235,11 +235,12 @@ class _CardParser(HTMLParser):
             elif "c-pa-m" in cls and card["area"] is None:
                 card["area"] = []
                 self._field = ("area", len(self._open) + 1)
-            elif tag == "a" and "c-pa-link" in cls and not card["has_link"]:
+            elif tag == "a" and "c-pa-link" in cls and card["href"] is None:
                 card["has_link"] = True
                 d = dict(attrs)
-                card["title"] = d.get("title")
-                card["href"] = d.get("href")
+                if d.get("href") is not None:
+                    card["title"] = d.get("title")
+                    card["href"] = d["href"]
         if tag not in _VOID:
             self._open.append((tag, cls))
 

@@ -115,7 +115,7 @@ def extract_listings_stream(spark: SparkSession, source: str, parsed_path: str,
 def run_listing_snapshot_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Extract adverts from the landed pages incrementally; return the current
     cards, the rows of the dated snapshots."""
-    tag = f"v{STATE_VERSION}_" + hashlib.sha1(os.path.abspath(landing_dir).encode()).hexdigest()[:12]
+    tag = f"v{STATE_VERSION}_" + hashlib.sha1(landing_dir.rstrip("/").encode()).hexdigest()[:12]
     parsed_path = table_path(spark, f"listing_pages_stream_{tag}")
     snapshot_path = export_path(spark, f"listings_stream_{tag}")
     checkpoint = os.path.join(checkpoint_root(spark), f"listings_stream_{tag}")

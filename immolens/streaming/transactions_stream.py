@@ -74,7 +74,7 @@ def run_transactions_incremental_stream(spark: SparkSession, landing_dir: str) -
     Progress and the stored table are kept per source, so running the job again
     picks up only files that landed since and leaves earlier rows untouched.
     """
-    tag = f"v{STATE_VERSION}_" + hashlib.sha1(os.path.abspath(landing_dir).encode()).hexdigest()[:12]
+    tag = f"v{STATE_VERSION}_" + hashlib.sha1(landing_dir.rstrip("/").encode()).hexdigest()[:12]
     table = table_path(spark, f"transactions_stream_{tag}")
     checkpoint = os.path.join(checkpoint_root(spark), f"transactions_stream_{tag}")
     schema = spark.read.parquet(landed_path(landing_dir, SALES)).schema
