@@ -33,8 +33,9 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
-        planes = []
-        for bit in range(int(ids.max(initial=0)).bit_length() - 1, -1, -1):
+        planes, bits = [], int(ids.max(initial=0)).bit_length()
+        ids = ids.astype(np.uint16 if bits <= 16 else np.uint32)
+        for bit in range(bits - 1, -1, -1):
             ones = (ids >> bit & 1).astype(bool)
             packed = np.packbits(ones, bitorder="little").tobytes()
             planes.append(packed + bytes(-len(packed) % 8))
@@ -98,15 +99,16 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All ids in order."""
-        out = np.zeros(self.size, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        out = np.zeros(self.size, kind)
         for bit, plane in enumerate(reversed(self.planes)):
             ones = np.unpackbits(plane.view(np.uint8), count=self.size, bitorder="little").view(bool)
             zeros = self.size - int(np.count_nonzero(ones))
             above = np.empty_like(out)
             above[~ones] = out[:zeros]
-            above[ones] = out[zeros:] | np.uint32(1 << bit)
+            above[ones] = out[zeros:] | kind(1 << bit)
             out = above
-        return out
+        return out.astype(np.uint32)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None, end_id: int = 2) -> None:

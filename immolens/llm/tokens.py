@@ -46,16 +46,15 @@ class WordTokenizer:
         self._ends = np.zeros(1, np.int64)
 
     def _plain(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch(words, add_special_tokens=False)]
+        return [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def _learn(self, words: list[str], hashes: np.ndarray) -> None:
         found = self._plain(words)
         slots = np.arange(len(words)) + len(self._ends) - 1
         self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
         self._ids = np.concatenate([self._ids, np.fromiter(itertools.chain.from_iterable(found), np.uint32)])
-        hashes, slots = np.concatenate([self._hashes, hashes]), np.concatenate([self._slots, slots])
-        order = np.argsort(hashes, kind="stable")
-        self._hashes, self._slots = hashes[order], slots[order]
+        at = np.searchsorted(self._hashes, hashes)
+        self._hashes, self._slots = np.insert(self._hashes, at, hashes), np.insert(self._slots, at, slots)
 
     def _words(self, texts: pa.Array) -> Words:
         """Words of the texts; a full stop or comma after a letter is a word of its own if the tokenizer sees it so."""
@@ -78,11 +77,14 @@ class WordTokenizer:
             self._forget()
         words = self._words(texts)
         distinct, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        new = ~np.isin(distinct, self._hashes, assume_unique=True)
+        at = np.searchsorted(self._hashes, distinct)
+        new = np.append(self._hashes, np.uint64(0))[at] != distinct
+        new[at == len(self._hashes)] = True
         if new.any():
-            data, at = words.data.tobytes(), first[new]
-            self._learn([data[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())], distinct[new])
-        slot = self._slots[np.searchsorted(self._hashes, distinct)][which]
+            data, word = words.data.tobytes(), first[new]
+            self._learn([data[a:b].decode() for a, b in zip(words.starts[word].tolist(), words.ends[word].tolist())], distinct[new])
+            at += np.cumsum(new) - new  # new words have moved the later ones
+        slot = self._slots[at][which]
         sizes = self._ends[slot + 1] - self._ends[slot]
         before = np.concatenate([[0], np.cumsum(sizes)])[words.first]
         ends = before[1:] + np.arange(len(texts))
