@@ -57,7 +57,8 @@ def market_selection(transactions: DataFrame, start=None, end=None, kind: str |
         df = df.where(F.col("prix_m2") >= F.lit(float(pmin)))
     if pmax is not None:
         df = df.where(F.col("prix_m2") <= F.lit(float(pmax)))
-    return df.withColumn("dept", F.substring("code_postal", 1, 2)).select(*SELECTION_COLUMNS)
+    return df.withColumn("dept", F.substring("code_postal", 1, 2)).select(
+        *[c for c in SELECTION_COLUMNS if c != "id" or "id" in transactions.columns])
 
 
 def market_kpis(selection: DataFrame) -> DataFrame:
@@ -152,12 +153,13 @@ YEAR_2024 = {"start": "2024-01-01", "end": "2024-12-31"}
 
 
 def _selection(spark, landing_dir, **params) -> DataFrame:
-    return market_selection(tx.load_transactions(spark, landing_dir), **params)
+    """A selection without ids: its date and type filters run before repeated lines are dropped."""
+    return market_selection(tx.load_sale_lines(spark, landing_dir), **params)
 
 
 def run_market_selection(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Flats sold in the first half of 2024 at 1,000 to 8,000 € per m²."""
-    return _selection(spark, landing_dir, **TEST_SELECTION)
+    """Flats sold in the first half of 2024 at 1,000 to 8,000 € per m², with the ids of the stored sales."""
+    return market_selection(tx.load_transactions(spark, landing_dir), **TEST_SELECTION)
 
 
 def run_market_kpis(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -194,7 +196,7 @@ def run_approx_price_box_by_type(spark: SparkSession, landing_dir: str) -> DataF
 
 def run_approx_dept_price_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Approximate quartiles of price per m² per department (rank error under 1%)."""
-    priced = market_selection(tx.load_transactions(spark, landing_dir))
+    priced = _selection(spark, landing_dir)
     return stats.quantiles(priced, "prix_m2", [0.25, 0.5, 0.75], ["p25", "p50", "p75"],
                            ["dept"], exact=False)
 
@@ -227,13 +229,13 @@ def run_selection_preview(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def run_export_selection_csv(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Export the test selection as one CSV file and return it read back."""
-    return export_selection(_selection(spark, landing_dir, **TEST_SELECTION),
+    return export_selection(run_market_selection(spark, landing_dir),
                             export_path(spark, "market_selection"))
 
 
 def run_describe_numeric_sales(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Summary statistics of value, built area and rooms over sales with a positive area."""
-    sales = tx.load_transactions(spark, landing_dir).where(F.col("surface_reelle_bati") > 0)
+    sales = tx.load_sale_lines(spark, landing_dir).where(F.col("surface_reelle_bati") > 0)
     return stats.describe_numeric(
         sales, ["valeur_fonciere", "surface_reelle_bati", "nombre_pieces_principales"])
 

@@ -51,6 +51,14 @@ def test_regional_prices_aggregate_before_joining(spark, small_dir):
     assert "Aggregate [dept" in below
 
 
+def test_selection_figures_filter_before_dropping_repeats(spark, small_dir):
+    df = mk.run_mean_price_by_dept(spark, small_dir)
+    optimized = df._jdf.queryExecution().optimizedPlan().toString()
+    repeats = optimized.rfind("Aggregate [")
+    assert "2024-01-01" in optimized[repeats:] and "2024-01-01" not in optimized[:repeats]
+    assert optimized.count("Sort [") == 1  # the result's order; no sort of the sales
+
+
 def test_month_partitions_prune_selection(spark, small_dir):
     stored = st.run_transactions_clustered_layout(spark, small_dir)
     sel = mk.market_selection(stored, start="2024-03-01", end="2024-03-31")
