@@ -52,9 +52,8 @@ def gram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @functools.lru_cache
-def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Upper bounds of classes of set sizes, in how many n-grams two similar sets of a class can differ,
-    and into how many parts the class deals its n-grams.
+def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Upper bounds of classes of set sizes, and into how many parts each class deals its n-grams.
 
     Sets a and b with a similarity of ``percent`` differ in at most
     (a + b) * (100 - percent) / (100 + percent) n-grams, and their classes are the
@@ -65,17 +64,21 @@ def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         bounds.append(max(bounds[-1] + 1, bounds[-1] * 100 // percent + 1, bounds[-1] * 14 // 10))
     tops = np.array(bounds)
     differ = 2 * tops * (100 - percent) // (100 + percent)
-    return tops, differ, np.where(differ > 0, differ + differ // 12 + 3, 1)
+    return tops, np.where(differ > 0, differ + differ // 8 + 3, 1)
 
 
 def signatures(grams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each part of every set, and the set that it belongs to. The lowest 7 bits are the size class.
 
     A set takes part in its own class and, if a larger set there can be similar, in
-    the next one. Sets that can be similar only when equal have no signatures. Empty parts
-    say little and are left out, unless so many are empty that the others might all differ.
+    the next one. Sets that can be similar only when equal have no signatures.
+
+    Parts with few n-grams say little: texts that merely share a passage agree on them.
+    So a set keeps its fullest parts, one more than the n-grams in which a similar set
+    can differ. At least one of them is the same in the similar set; and as both rank
+    their parts alike, the set with the higher limit keeps one that the other keeps too.
     """
-    tops, differ, parts = size_classes(percent)
+    tops, parts = size_classes(percent)
     own = np.searchsorted(tops, counts)
     starts = np.cumsum(counts) - counts
     out, owners = [], []
@@ -99,9 +102,14 @@ def signatures(grams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.
         ends = np.concatenate([[0], np.cumsum(filled)])
         running = np.concatenate([np.zeros(1, _U64), np.cumsum(mix(mine[order] + _U64(0x9E3779B97F4A7C15)))])
         owner = np.repeat(np.arange(len(chosen)), n)
-        telling = (filled > 0) | (np.bincount(owner, filled > 0) <= differ[kind[chosen]])[owner]
-        out.append((mix(mix(total) + running[ends[1:]] - running[ends[:-1]]) & ~_U64(127) | np.repeat(kind[chosen], n).astype(_U64))[telling])
-        owners.append(chosen[owner[telling]])
+        hashes = mix(mix(total) + running[ends[1:]] - running[ends[:-1]]) & ~_U64(127) | np.repeat(kind[chosen], n).astype(_U64)
+        sizes = counts[chosen]
+        differ = (sizes + np.minimum(tops[kind[chosen]], sizes * 100 // percent)) * (100 - percent) // (100 + percent)
+        most = int(filled.max())
+        fullest = np.lexsort((hashes, owner * (most + 1) + most - filled))
+        kept = fullest[ranges(np.zeros(len(n), np.int64), n) <= np.repeat(differ, n)]
+        out.append(hashes[kept])
+        owners.append(chosen[owner[kept]])
     if not out:
         return np.zeros(0, _U64), np.zeros(0, np.int64)
     return np.concatenate(out), np.concatenate(owners)
