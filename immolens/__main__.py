@@ -20,6 +20,7 @@ from immolens.plans import (
     pages,
     regions,
     reviews,
+    sales,
     storage,
     transactions,
     trends,
@@ -30,7 +31,7 @@ from immolens.streaming import listings_stream, transactions_stream
 
 def _jobs() -> dict:
     modules = [transactions, indicators, regions, market, analytics, reviews, catalog, pages,
-               outlines, storage, trends, transactions_stream, listings_stream]
+               outlines, sales, storage, trends, transactions_stream, listings_stream]
     jobs = {}
     for module in modules:
         for name in dir(module):

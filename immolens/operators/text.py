@@ -133,23 +133,18 @@ def word_frequencies(comments: DataFrame, text: str = "commentaire",
                      stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """Corpus word counts without stop words or numbers, plurals merged."""
     words = comments.select(F.explode(count_tokens(text, stop_words)).alias("word"))
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return merge_plurals(counts)
-
-
-def _log_l(k: Column, n: Column, x: Column) -> Column:
-    tiny = F.lit(1e-10)
-    return F.log(F.greatest(x, tiny)) * k + F.log(F.greatest(1 - x, tiny)) * (n - k)
+    # Written once: merging plurals reads the counts three times.
+    return merge_plurals(materialize(words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))))
 
 
 def dunning_score(c12: Column, c1: Column, c2: Column, n: Column) -> Column:
-    """Log-likelihood ratio of a word pair (Dunning 1993): how much more often the
-    second word follows the first than its overall rate predicts."""
-    p = c2 / n
-    p1 = c12 / c1
-    p2 = F.try_divide(c2 - c12, n - c1)
-    return -2 * (_log_l(c12, c1, p) + _log_l(c2 - c12, n - c1, p)
-                 - _log_l(c12, c1, p1) - _log_l(c2 - c12, n - c1, F.coalesce(p2, F.lit(0.0))))
+    """Log-likelihood ratio of a word pair (Dunning 1993), 2 * sum(observed * ln(observed / expected))
+    over the four cells of the table "first word or not" by "second word or not"."""
+    cells = [(c12, c1, c2), (c1 - c12, c1, n - c2), (c2 - c12, n - c1, c2), (n - c1 - c2 + c12, n - c1, n - c2)]
+    score = F.lit(0.0)
+    for observed, row, column in cells:
+        score += F.when(observed > 0, observed * F.log(observed * n / (row * column))).otherwise(0.0)
+    return 2 * score
 
 
 def top_terms(comments: DataFrame, k: int = 200, text: str = "commentaire",

@@ -81,8 +81,9 @@ def indicators_from_catalog(catalog: DataFrame, keywords: Mapping[str, str] = RE
     """One row per area code found in any chosen dataset, one column per indicator
     (NULL where that dataset has no value for the code)."""
     chosen = latest_datasets(catalog, keywords, level)
-    versions = catalog.dropDuplicates(["datasetId", "datasetVersion"])
-    obs = (versions.join(chosen, on=["datasetId", "datasetVersion"], how="inner")
+    regional = catalog.where(F.lower(F.col("geography")).contains(level.lower()))
+    obs = (regional.join(chosen, on=["datasetId", "datasetVersion"], how="inner")
+           .dropDuplicates(["indicator"])
            .select("indicator", F.explode("observations").alias("o"))
            .select("indicator", pad_code(F.col("o.REG"), 2).alias("code_region"),
                    F.col("o.OBS_VALUE").alias("raw")))

@@ -13,7 +13,7 @@ from immolens.functions import (
     slug,
     stamp_ingestion,
 )
-from immolens.session import export_path
+from immolens.session import export_path, materialize
 from immolens.sources.html import extract_html_tables, extract_listing_cards
 from immolens.sources.landing import PAGES, read_landed
 from immolens.sources.tables import write_snapshot, write_table
@@ -72,7 +72,7 @@ def region_indicators_from_pages(pages: DataFrame) -> DataFrame:
     """
     stats_pages = pages.where((F.col("site") == "stats") & (F.col("http_status") == 200)
                               & F.col("html").isNotNull())
-    cells = page_tables(stats_pages)
+    cells = materialize(page_tables(stats_pages))  # parsed once, read for three tables
     pop = pick_table(cells, stats_pages, _header_has("Code région", first_only=True))
     inc = pick_table(cells, stats_pages, _header_has("Niveau de vie annuel"))
     une = pick_table(cells, stats_pages, _header_has("trim. 2025"))

@@ -45,9 +45,7 @@ def run_comment_sentiment(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def run_comment_sentiment_page(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Page 3 (50 per page) of comments in review order, with their polarity."""
-    comments = load_comments(spark, landing_dir)
-    scored = text.with_polarity(comments)
-    return paginate(scored, 3, 50, ["review_id"])
+    return text.with_polarity(paginate(load_comments(spark, landing_dir), 3, 50, ["review_id"]))
 
 
 def run_word_frequencies(spark: SparkSession, landing_dir: str) -> DataFrame:

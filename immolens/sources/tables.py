@@ -91,18 +91,12 @@ def write_snapshot(df: DataFrame, path: str, date_column: str = "run_date") -> b
     """
     from immolens.sources.delimited import csv_writer
 
-    spark = df.sparkSession
     if df.isEmpty():
         return False
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        # Each task writes its own rows of every date it holds: a busy date is
-        # written by many tasks instead of being gathered into one.
-        csv_writer(df.sortWithinPartitions(date_column), mode="overwrite").partitionBy(
-            date_column).csv(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Each task writes its own rows of every date it holds: a busy date is
+    # written by many tasks instead of being gathered into one.
+    csv_writer(df.sortWithinPartitions(date_column), mode="overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(date_column).csv(path)
     return True
 
 

@@ -18,25 +18,29 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from immolens.functions import parse_decimal
 from immolens.plans.transactions import SALE_COLUMNS, sale_keys, typed_sale_lines
 from immolens.session import checkpoint_root, table_path
 from immolens.sources.landing import SALES, landed_glob, landed_path
 
-#: Ids are ``batch << ID_BATCH_SHIFT | row id within the batch``; a batch keeps
-#: its row ids below 2^44 by using at most 2^11 partitions.
-ID_BATCH_SHIFT = 44
-MAX_BATCH_PARTITIONS = 2 ** 11
+#: Ids are ``(batch << ID_BATCH_SHIFT) + row number within the batch``: room for
+#: 2^28 batches of 2^35 lines.
+ID_BATCH_SHIFT = 35
 #: Layout version of the kept progress and state; a change of layout gets new folders.
-STATE_VERSION = 1
+STATE_VERSION = 2
 BATCH_COLUMN = "ingest_batch"
 
 
 def with_batch_ids(lines: DataFrame, batch_id: int) -> DataFrame:
-    """Give each line of a micro-batch an id no other batch can produce."""
-    if lines.rdd.getNumPartitions() > MAX_BATCH_PARTITIONS:
-        lines = lines.coalesce(MAX_BATCH_PARTITIONS)
-    ids = F.lit(batch_id << ID_BATCH_SHIFT) + F.monotonically_increasing_id()
-    return lines.select(ids.alias("id"), *SALE_COLUMNS)
+    """Give each line of a micro-batch an id no other batch can produce.
+
+    Partitions take turns in numbering their sorted lines, so a replayed batch gives
+    every line the id that it had before.
+    """
+    partitions = lines.rdd.getNumPartitions()
+    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    ids = F.lit(batch_id << ID_BATCH_SHIFT) + row * partitions + F.spark_partition_id()
+    return lines.sortWithinPartitions(*SALE_COLUMNS).select(ids.alias("id"), *SALE_COLUMNS)
 
 
 def ingest_sales_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -47,7 +51,10 @@ def ingest_sales_stream(spark: SparkSession, source: str, table: str, checkpoint
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    distinct_keys = sale_keys(reader.parquet(source)).dropDuplicates()
+    # Lines that typing would drop don't enter the state.
+    distinct_keys = sale_keys(reader.parquet(source)).where(
+        F.col("date_mutation").isNotNull() & F.col("code_postal").isNotNull()
+        & parse_decimal("valeur_fonciere", to="decimal(12,2)").isNotNull()).dropDuplicates()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         out = with_batch_ids(typed_sale_lines(batch), batch_id)

@@ -130,15 +130,11 @@ def _brute_top_terms(comments, k=200, threshold=30.0):
             pairs[(a, b)] = pairs.get((a, b), 0) + 1
     n = sum(uni.values())
 
-    def ll(k_, n_, x):
-        return m.log(max(x, 1e-10)) * k_ + m.log(max(1 - x, 1e-10)) * (n_ - k_)
-
     promoted = {}
     for (a, b), c12 in pairs.items():
         c1, c2 = uni[a], uni[b]
-        p, p1 = c2 / n, c12 / c1
-        p2 = (c2 - c12) / (n - c1) if n != c1 else 0.0
-        score = -2 * (ll(c12, c1, p) + ll(c2 - c12, n - c1, p) - ll(c12, c1, p1) - ll(c2 - c12, n - c1, p2))
+        table = [(c12, c1 * c2), (c1 - c12, c1 * (n - c2)), (c2 - c12, (n - c1) * c2), (n - c1 - c2 + c12, (n - c1) * (n - c2))]
+        score = 2 * sum(o * m.log(o * n / e) for o, e in table if o > 0)
         if score > threshold and a != b:
             promoted[(a, b)] = c12
     singles = dict(uni)
