@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from immolens.llm.components import connected_components
@@ -231,6 +231,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
             sums = np.concatenate([np.zeros(1, _U64), np.cumsum(mix(grams))])
             whole = mix(sums[bounds[1:]] - sums[bounds[:-1]] + counts.astype(_U64))
             found, owner = signatures(grams, counts, percent)
+            # Of equal sets in a batch, one brings the signatures.
+            known = np.flatnonzero(pc.is_valid(part["doc_id"]).to_numpy(zero_copy_only=False))
+            bringing = np.zeros(part.num_rows, bool)
+            bringing[known[np.unique(whole[known], return_index=True)[1]]] = True
+            found, owner = found[bringing[owner]], owner[bringing[owner]]
             order = np.argsort(owner, kind="stable")
             yield pa.RecordBatch.from_arrays([
                 part["doc_id"], pa.array(counts), pa.array(whole.view(np.int64)),
@@ -240,11 +245,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     described = materialize(docs.mapInArrow(describe, "doc_id long, n_shingles long, whole long, signatures array<long>"))
     usable = described.where("n_shingles > 0 and doc_id is not null")
-    repeated = usable.select(F.explode("signatures").alias("signature")).groupBy("signature").agg(
-        F.count("*").alias("n")).where("n > 1").select("signature")
     # From here on, equal sets are one: they go by their hash. In each size class they are a node of their own.
-    met = materialize(usable.select("whole", "n_shingles", F.explode("signatures").alias("signature")).join(
-        repeated, "signature").distinct().withColumn("node", F.xxhash64("whole", F.col("signature").bitwiseAND(127))))
+    met = usable.select("whole", "n_shingles", F.explode("signatures").alias("signature")).repartition("signature").distinct()
+    met = met.withColumn("n", F.count("*").over(Window.partitionBy("signature"))).where("n > 1").drop("n")
+    met = materialize(met.withColumn("node", F.xxhash64("whole", F.col("signature").bitwiseAND(127))))
     groups = met.groupBy("signature").agg(
         F.count("*").alias("members"), F.bit_xor("node").alias("who"), F.min("node").alias("first"),
         F.sum("n_shingles").alias("grams")).where("members > 1")
