@@ -68,6 +68,14 @@ def test_small_ring_kept_whole():
     assert poly[0] == ring
 
 
+def test_polygons_that_share_a_corner_are_thinned():
+    left = [[0, 0], [0.5, 0], [1, 0], [1, 1], [0, 1], [0, 0]]
+    right = [[1, 1], [2, 1], [2, 1.5], [2, 2], [1, 2], [1, 1]]
+    assert [len(p[0]) for p in geometry.simplify_polygons([[left], [right]], 0.02)] == [5, 5]
+    through = [[1, 1], [2, 1], [0.5, 0.5], [1, 1]]  # passes into the left one at the corner
+    assert geometry.rings_cross([np.asarray(r, float) for r in (left, through)])
+
+
 def test_crossing_result_keeps_original():
     outer = [[0, 0], [10, 0], [10, 10], [0, 10], [0, 0]]
     # a hole whose thinned form would poke through the outer ring
