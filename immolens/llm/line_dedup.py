@@ -1,8 +1,11 @@
 """Removal of lines that an earlier document holds in the same order.
 
-Documents are compared only where they overlap: every document that holds a
-distinctive line is aligned with the first document that has it, so a line in n
-documents makes n - 1 pairs. The alignment is a patience diff. It ties the two
+A line goes if any earlier document justifies it. Documents are compared only where
+they overlap: every document that holds a distinctive line is first aligned with the
+first document that has it. Lines that this leaves in place are then taken to the
+other earlier holders, eight times as many in each round, until they go or all
+holders have been tried. Documents with the same shared lines count as one holder.
+The alignment is a patience diff. It ties the two
 documents together at lines that both hold once, in their longest common order, and
 works outwards and inwards from there. Common blocks then go from the later
 document. Lines that are common to both but out of order stay, and so do blocks of
@@ -12,6 +15,7 @@ nothing but short lines, which meet by chance.
 from __future__ import annotations
 
 import bisect
+import functools
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -64,6 +68,11 @@ def patience_matches(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]
     return sorted(out)
 
 
+def _fields(lines: pa.ListScalar) -> list[np.ndarray]:
+    """Columns of a list of structs."""
+    return [lines.values.field(k).to_numpy(zero_copy_only=False) for k in range(len(lines.type.value_type))]
+
+
 def repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     """Lines of ``docs`` (doc_id, text) that an earlier document repeats in order: doc_id and
     lines, the sorted numbers of the lines (from 0, not counting lines without a word)."""
@@ -72,17 +81,24 @@ def repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     each = materialize(each.select("doc_id", "at", F.xxhash64("text").alias("line"),
                                    (F.length("text") >= min_chars).alias("distinctive")))
     shared = each.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    met = materialize(each.join(shared.drop("last"), "line"))
-    lines = materialize(met.groupBy("doc_id").agg(
-        F.array_sort(F.collect_set(F.struct("at", "line", "distinctive"))).alias("lines")))
-    pairs = met.where("distinctive and first < doc_id").select("doc_id", "first").distinct()
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shapes = []
+            for held in batch["lines"]:
+                at, line, _ = _fields(held)
+                shapes.append(hash((*line.tolist(), *(np.diff(at) == 1).tolist())))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shapes, pa.int64())], names=["doc_id", "lines", "shape"])
+
+    lines = materialize(each.join(shared.select("line"), "line").groupBy("doc_id").agg(
+        F.array_sort(F.collect_set(F.struct("at", "line", "distinctive"))).alias("lines")).mapInArrow(
+        describe, "doc_id long, lines array<struct<at:int,line:long,distinctive:boolean>>, shape long"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             gone = []
-            for earlier, later in zip(batch["earlier"], batch["lines"]):
-                (at_a, a, _), (at_b, b, long) = ([s.values.field(k).to_numpy(zero_copy_only=False)
-                                                  for k in range(3)] for s in (earlier, later))
+            for earlier, later in zip(batch["earlier_lines"], batch["lines"]):
+                (at_a, a, _), (at_b, b, long) = _fields(earlier), _fields(later)
                 matches = np.array(patience_matches(a.tolist(), b.tolist()), np.int64).reshape(-1, 2)
                 i, j = matches.T
                 block = np.cumsum(np.append(1, (np.diff(at_a[i]) != 1) | (np.diff(at_b[j]) != 1)))[:len(i)]
@@ -90,10 +106,35 @@ def repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(gone, pa.list_(pa.int32()))],
                                              names=["doc_id", "lines"])
 
-    earlier = lines.select(F.col("doc_id").alias("first"), F.col("lines").alias("earlier"))
-    found = pairs.join(lines, "doc_id").join(earlier, "first").select("doc_id", "lines", "earlier").mapInArrow(
-        align, "doc_id long, lines array<int>")
-    return found.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("lines")))).alias("lines"))
+    def repeated(pairs: DataFrame) -> DataFrame:
+        earlier = lines.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("earlier_lines"))
+        found = pairs.distinct().join(lines, "doc_id").join(earlier, "earlier").select("doc_id", "lines", "earlier_lines")
+        return materialize(found.mapInArrow(align, "doc_id long, lines array<int>").select(
+            "doc_id", F.explode("lines").alias("at")).distinct())
+
+    # Documents of one shape say the same about any other, so the first stands for all of them.
+    models = lines.select("doc_id", "shape").join(lines.groupBy("shape").agg(F.min("doc_id").alias("earlier")), "shape")
+    runs = lines.join(models.where("earlier = doc_id").select("doc_id"), "doc_id").select("doc_id", F.inline("lines")).where(
+        "distinctive").select("doc_id", F.col("line").alias("run"), F.array("at").alias("left"))
+    holders = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    runs = materialize(runs.join(holders.where("first < last").drop("last"), "run").withColumn(
+        "turn", F.pmod(F.xxhash64("doc_id", "run"), "n")))
+    holders = runs.select("run", F.col("doc_id").alias("earlier"), "turn")
+    # What one earlier document leaves is compared with ever more of the others, until none is left.
+    still = runs.where("first < doc_id").select("run", "doc_id", "left", "first", "n")
+    pairs = models.where("earlier < doc_id").select("doc_id", "earlier").union(still.select("doc_id", "first"))
+    found, tried = [repeated(pairs)], 0
+    while True:
+        gone = found[-1].groupBy("doc_id").agg(F.collect_list("at").alias("gone"))
+        still = materialize(still.where(F.col("n") > tried).join(gone, "doc_id", "left").select(
+            "run", "doc_id", F.array_except("left", F.coalesce("gone", F.array().cast("array<int>"))).alias("left"), "n").where(
+            F.size("left") > 0))
+        if still.isEmpty():
+            break
+        start, tried = tried, max(8 * tried, 8)
+        found.append(repeated(still.join(holders.where(F.col("turn").between(start, tried - 1)), "run").where(
+            "earlier < doc_id").select("doc_id", "earlier")))
+    return functools.reduce(DataFrame.union, found).groupBy("doc_id").agg(F.array_sort(F.collect_set("at")).alias("lines"))
 
 
 @F.arrow_udf(StringType())

@@ -118,6 +118,23 @@ def test_line_dedup_keeps_the_first_holder(spark):
     assert got[5] in (a, b)  # out of order: one of both lines can be aligned
 
 
+def test_line_dedup_tries_every_earlier_document(spark):
+    a, b, c = (x * 40 for x in "abc")
+    texts = [f"{c}\n{b}\n{a}", f"{a}\n{b}\n{c}", f"{a}\n{b}\n{c}", f"new\n{b}\n{c}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert got[2] == "" and got[3] == "new"
+
+
+def test_line_dedup_equals_all_pairs(spark):
+    draw = random.Random(7)
+    texts = [[draw.choice("abcdefgh") * 30 for _ in range(draw.randrange(1, 7))] for _ in range(80)]
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.lines for r in line_dedup.repeated_lines(docs).collect()}
+    for i, text in enumerate(texts):
+        assert got.get(i, []) == sorted({y for t in texts[:i] for _, y in line_dedup.patience_matches(t, text)})
+
+
 def test_quality_figures_and_binomial_tail(spark, docs, rows):
     got = {r.doc_id: r.n_repeat_words for r in quality_rules.text_figures(docs.select("doc_id", "text")).collect()}
     for i, text in rows:
