@@ -1,15 +1,16 @@
 """Removal of lines that an earlier document holds in the same order.
 
 A line goes if any earlier document justifies it. Documents are compared only where
-they overlap: every document that holds a distinctive line is first aligned with the
-first document that has it. Lines that this leaves in place are then taken to the
-other earlier holders, eight times as many in each round, until they go or all
-holders have been tried. Documents with the same shared lines count as one holder.
-The alignment is a patience diff. It ties the two
-documents together at lines that both hold once, in their longest common order, and
-works outwards and inwards from there. Common blocks then go from the later
-document. Lines that are common to both but out of order stay, and so do blocks of
-nothing but short lines, which meet by chance.
+they overlap: every document that holds a distinctive run of lines (one long line, or
+neighbouring short ones that are as long together) is first aligned with the first
+document that has it. What this leaves in place is then taken to the other earlier
+holders, eight times as many in each round, until it goes or all of them have been
+tried. Documents with the same shared lines count as one holder.
+
+The alignment is a patience diff. It ties the two documents together at lines that
+both hold once, in their longest common order, and works outwards and inwards from
+there. Common blocks then go from the later document. Lines that are common to both
+but out of order stay, and so do blocks of a few short lines, which meet by chance.
 """
 
 from __future__ import annotations
@@ -73,49 +74,69 @@ def _fields(lines: pa.ListScalar) -> list[np.ndarray]:
     return [lines.values.field(k).to_numpy(zero_copy_only=False) for k in range(len(lines.type.value_type))]
 
 
+def shortest_runs(at: Sequence[int], chars: Sequence[int], min_chars: int) -> list[tuple[int, int]]:
+    """Bounds of the shortest runs of neighbouring lines with ``min_chars`` characters, one from every
+    line onwards and one backwards. Every line of a larger block is in one of the runs within the block."""
+    out = set()
+    for k in range(len(at)):
+        for step in (1, -1):
+            end, total = k, chars[k]
+            while total < min_chars and 0 <= end + step < len(at) and at[end + step] == at[end] + step:
+                end += step
+                total += chars[end]
+            if total >= min_chars:
+                out.add((min(k, end), max(k, end) + 1))
+    return sorted(out)
+
+
 def repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     """Lines of ``docs`` (doc_id, text) that an earlier document repeats in order: doc_id and
-    lines, the sorted numbers of the lines (from 0, not counting lines without a word)."""
+    lines, the sorted numbers of the lines (from 0, not counting lines without a word).
+    A repeated block goes if its lines have ``min_chars`` characters together."""
     each = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.posexplode(
         F.filter(F.split("text", "\n"), lambda x: x.rlike(_WORD))).alias("at", "text"))
     each = materialize(each.select("doc_id", "at", F.xxhash64("text").alias("line"),
-                                   (F.length("text") >= min_chars).alias("distinctive")))
+                                   F.least(F.length("text"), F.lit(min_chars)).alias("chars")))
     shared = each.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
 
+    run_type = pa.list_(pa.struct([("run", pa.int64()), ("left", pa.list_(pa.int32()))]))
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shapes = []
+            shapes, runs = [], []
             for held in batch["lines"]:
-                at, line, _ = _fields(held)
-                shapes.append(hash((*line.tolist(), *(np.diff(at) == 1).tolist())))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shapes, pa.int64())], names=["doc_id", "lines", "shape"])
+                at, line, chars = (x.tolist() for x in _fields(held))
+                shapes.append(hash((*line, *(np.diff(at) == 1).tolist())))
+                runs.append([{"run": hash(tuple(line[i:j])), "left": at[i:j]} for i, j in shortest_runs(at, chars, min_chars)])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shapes, pa.int64()), pa.array(runs, run_type)],
+                                             names=["doc_id", "lines", "shape", "runs"])
 
     lines = materialize(each.join(shared.select("line"), "line").groupBy("doc_id").agg(
-        F.array_sort(F.collect_set(F.struct("at", "line", "distinctive"))).alias("lines")).mapInArrow(
-        describe, "doc_id long, lines array<struct<at:int,line:long,distinctive:boolean>>, shape long"))
+        F.array_sort(F.collect_set(F.struct("at", "line", "chars"))).alias("lines")).mapInArrow(
+        describe, "doc_id long, lines array<struct<at:int,line:long,chars:int>>, shape long, "
+                  "runs array<struct<run:long,left:array<int>>>"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             gone = []
             for earlier, later in zip(batch["earlier_lines"], batch["lines"]):
-                (at_a, a, _), (at_b, b, long) = _fields(earlier), _fields(later)
+                (at_a, a, _), (at_b, b, chars) = _fields(earlier), _fields(later)
                 matches = np.array(patience_matches(a.tolist(), b.tolist()), np.int64).reshape(-1, 2)
                 i, j = matches.T
                 block = np.cumsum(np.append(1, (np.diff(at_a[i]) != 1) | (np.diff(at_b[j]) != 1)))[:len(i)]
-                gone.append(at_b[j][np.isin(block, block[long[j]])])
+                gone.append(at_b[j][np.bincount(block, chars[j])[block] >= min_chars])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(gone, pa.list_(pa.int32()))],
                                              names=["doc_id", "lines"])
 
     def repeated(pairs: DataFrame) -> DataFrame:
         earlier = lines.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("earlier_lines"))
-        found = pairs.distinct().join(lines, "doc_id").join(earlier, "earlier").select("doc_id", "lines", "earlier_lines")
+        found = pairs.distinct().join(lines.select("doc_id", "lines"), "doc_id").join(earlier, "earlier").select("doc_id", "lines", "earlier_lines")
         return materialize(found.mapInArrow(align, "doc_id long, lines array<int>").select(
             "doc_id", F.explode("lines").alias("at")).distinct())
 
     # Documents of one shape say the same about any other, so the first stands for all of them.
     models = lines.select("doc_id", "shape").join(lines.groupBy("shape").agg(F.min("doc_id").alias("earlier")), "shape")
-    runs = lines.join(models.where("earlier = doc_id").select("doc_id"), "doc_id").select("doc_id", F.inline("lines")).where(
-        "distinctive").select("doc_id", F.col("line").alias("run"), F.array("at").alias("left"))
+    runs = lines.join(models.where("earlier = doc_id").select("doc_id"), "doc_id").select("doc_id", F.inline("runs"))
     holders = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
     runs = materialize(runs.join(holders.where("first < last").drop("last"), "run").withColumn(
         "turn", F.pmod(F.xxhash64("doc_id", "run"), "n")))

@@ -126,13 +126,35 @@ def test_line_dedup_tries_every_earlier_document(spark):
     assert got[2] == "" and got[3] == "new"
 
 
+def test_line_dedup_judges_blocks_of_short_lines(spark):
+    poem = "roses are\nred\nviolets are\nblue\nand so on"
+    texts = [f"one\n{poem}", f"two\n{poem}\nend", "red\nviolets are\nother"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert got == {0: texts[0], 1: "two\nend", 2: texts[2]}
+
+
+def _repeated_in(earlier, later, shared):
+    """Numbers of the lines in common blocks of 30 characters or more."""
+    a, b = ([(k, x) for k, x in enumerate(t) if x in shared] for t in (earlier, later))
+    blocks, before = [], None
+    for i, j in line_dedup.patience_matches([x for _, x in a], [x for _, x in b]):
+        here = a[i][0], b[j][0]
+        if before != (here[0] - 1, here[1] - 1):
+            blocks.append([])
+        blocks[-1].append(here[1])
+        before = here
+    return {k for block in blocks if sum(len(later[k]) for k in block) >= 30 for k in block}
+
+
 def test_line_dedup_equals_all_pairs(spark):
     draw = random.Random(7)
-    texts = [[draw.choice("abcdefgh") * 30 for _ in range(draw.randrange(1, 7))] for _ in range(80)]
+    lines = [x * n for x, n in zip("abcdefgh", (30, 40, 30, 14, 16, 10, 2, 29))]
+    texts = [[draw.choice([*lines, f"only in {i}"]) for _ in range(draw.randrange(1, 9))] for i in range(120)]
     docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     got = {r.doc_id: r.lines for r in line_dedup.repeated_lines(docs).collect()}
     for i, text in enumerate(texts):
-        assert got.get(i, []) == sorted({y for t in texts[:i] for _, y in line_dedup.patience_matches(t, text)})
+        assert got.get(i, []) == sorted(set().union(*(_repeated_in(t, text, lines) for t in texts[:i])))
 
 
 def test_quality_figures_and_binomial_tail(spark, docs, rows):
