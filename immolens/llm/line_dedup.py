@@ -9,7 +9,7 @@ tried. Documents with the same shared lines count as one holder.
 
 The alignment is a patience diff. It ties the two documents together at lines that
 both hold once, in their longest common order, and works outwards and inwards from
-there. Common blocks then go from the later document. Lines that are common to both
+there; stretches without such lines get a longest common subsequence. Common blocks then go from the later document. Lines that are common to both
 but out of order stay, and so do blocks of a few short lines, which meet by chance.
 """
 
@@ -47,6 +47,50 @@ def _longest_increasing(values: Sequence[int]) -> list[int]:
     return out[::-1]
 
 
+def _row_ends(a: Sequence[int], b: Sequence[int]) -> Iterator[int]:
+    """Bit sets over ``a``, before and after each item of ``b``: in the first k bits, the zeros
+    number the longest common subsequence of ``a[:k]`` with what has been read of ``b``."""
+    places: dict[int, int] = {}
+    for k, v in enumerate(a):
+        places[v] = places.get(v, 0) | 1 << k
+    full = (1 << len(a)) - 1
+    row = full
+    yield row
+    for v in b:
+        hit = row & places.get(v, 0)
+        row = (row + hit | row - hit) & full
+        yield row
+
+
+def common_subsequence(a: Sequence[int], b: Sequence[int], most_bits: int = 1 << 28) -> list[tuple[int, int]]:
+    """Index pairs of a longest common subsequence. Its table has a bit for each pair of
+    items; where that passes ``most_bits``, ``b`` is halved and ``a`` cut to match."""
+    out, todo = [], [(0, len(a), 0, len(b))]
+    while todo:
+        i, i_end, j, j_end = todo.pop()
+        if (i_end - i) * (j_end - j) > most_bits and j_end - j > 1:
+            half = (j + j_end) // 2
+            *_, head = _row_ends(a[i:i_end], b[j:half])
+            *_, tail = _row_ends(a[i:i_end][::-1], b[half:j_end][::-1])
+            n = i_end - i
+            zeros = [np.cumsum(np.array(list(f"{row:0{n}b}"[::-1])) == "0") for row in (head, tail)]
+            heads, tails = (np.concatenate([[0], z]) for z in zeros)
+            cut = i + int(np.argmax(heads + tails[::-1]))
+            todo += [(i, cut, j, half), (cut, i_end, half, j_end)]
+            continue
+        rows = list(_row_ends(a[i:i_end], b[j:j_end]))
+        x, y = i_end - i, j_end - j
+        while x and y:
+            if a[i + x - 1] == b[j + y - 1]:
+                x, y = x - 1, y - 1
+                out.append((i + x, j + y))
+            elif rows[y] >> x - 1 & 1:  # the last item of a adds nothing
+                x -= 1
+            else:
+                y -= 1
+    return sorted(out)
+
+
 def patience_matches(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
     """Index pairs of equal items of ``a`` and ``b``, rising in both."""
     out, todo = [], [(0, len(a), 0, len(b))]
@@ -66,6 +110,10 @@ def patience_matches(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]
             out.extend(anchors)
             borders = [(i - 1, j - 1), *anchors, (i_end, j_end)]
             todo.extend((x + 1, x_end, y + 1, y_end) for (x, y), (x_end, y_end) in zip(borders, borders[1:]))
+        else:
+            of_a = [k for k in range(i, i_end) if a[k] in in_b]
+            of_b = [k for k in range(j, j_end) if b[k] in in_a]
+            out.extend((of_a[x], of_b[y]) for x, y in common_subsequence([a[k] for k in of_a], [b[k] for k in of_b]))
     return sorted(out)
 
 

@@ -134,6 +134,25 @@ def test_line_dedup_judges_blocks_of_short_lines(spark):
     assert got == {0: texts[0], 1: "two\nend", 2: texts[2]}
 
 
+def test_line_dedup_aligns_blocks_that_a_document_repeats():
+    # 1 and 2 are a refrain: no line is common to both and unique in each.
+    assert line_dedup.patience_matches([3, 1, 2, 4], [5, 1, 2, 6, 1, 2, 7]) == [(1, 4), (2, 5)]
+
+
+def test_common_subsequence_is_longest():
+    draw = random.Random(3)
+    for _ in range(300):
+        a, b = ([draw.randrange(4) for _ in range(draw.randrange(12))] for _ in range(2))
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        for most_bits in (10, 1000):
+            found = line_dedup.common_subsequence(a, b, most_bits)
+            assert len(found) == best[-1][-1] and all(a[i] == b[j] for i, j in found)
+            assert all(p[0] < q[0] and p[1] < q[1] for p, q in zip(found, found[1:]))
+
+
 def _repeated_in(earlier, later, shared):
     """Numbers of the lines in common blocks of 30 characters or more."""
     a, b = ([(k, x) for k, x in enumerate(t) if x in shared] for t in (earlier, later))
