@@ -125,9 +125,11 @@ class _Node:
 
 
 class PrefixTree:
-    """Sets of small integers, each a sorted path, joined as they are added."""
+    """Sets of small integers, each a sorted path, joined as they are added. With ``every``,
+    sets are also compared when others link them already."""
 
-    def __init__(self, universe: int, percent: int):
+    def __init__(self, universe: int, percent: int, every: bool = False):
+        self.every = every
         self.root = _Node(np.zeros(0, np.int64), 0)
         self.root.least = 1 << 60
         self.percent, self.inside = percent, np.zeros(universe, bool)
@@ -140,6 +142,10 @@ class PrefixTree:
             self.parent[i] = i = self.parent[self.parent[i]]
         return i
 
+    def _known(self, i: int, j: int) -> bool:
+        """Whether a comparison of the two sets can be left out."""
+        return not self.every and self._find(i) == self._find(j)
+
     def add(self, grams: np.ndarray) -> None:
         """Link the set with those of the tree that are similar and not yet linked with it, and keep it."""
         me = len(self.parent)
@@ -159,7 +165,7 @@ class PrefixTree:
         todo = [(branch, 0, 0) for branch in branches]
         while todo:
             node, depth, common = todo.pop()
-            if node.linked is not None and self._find(node.linked) == self._find(me):
+            if node.linked is not None and self._known(node.linked, me):
                 continue
             depth += len(node.grams)
             if len(node.grams):
@@ -169,7 +175,7 @@ class PrefixTree:
                 if (common + min(size - depth, left)) * share[1] < share[0] * (len(grams) + size):
                     continue
             for other in node.leaves:
-                if self._find(other) != self._find(me) and common * share[1] >= share[0] * (len(grams) + depth):
+                if not self._known(other, me) and common * share[1] >= share[0] * (len(grams) + depth):
                     self.links.append((other, me))
                     self.parent[self._find(me)] = self._find(other)
             todo.extend((child, depth, common) for child in node.children.values())
@@ -203,26 +209,20 @@ class PrefixTree:
             node, at = child, at + same
 
 
-def similar_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that join every two sets with a similarity of ``percent`` or more, directly or by others."""
+def similar_sets(sets: list[np.ndarray], percent: int, every: bool = False) -> list[tuple[int, int]]:
+    """Links that join every two sets with a similarity of ``percent`` or more, directly or by others;
+    with ``every``, all of them directly."""
     distinct, codes, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank = np.empty(len(distinct), np.int64)
     rank[np.argsort(-held, kind="stable")] = np.arange(len(distinct))
-    tree = PrefixTree(len(distinct), percent)
+    tree = PrefixTree(len(distinct), percent, every)
     for grams in np.split(rank[codes], np.cumsum([len(s) for s in sets])[:-1]):
         tree.add(np.sort(grams))
     return tree.links
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """Group ``docs`` (doc_id, text) by the Jaccard similarity of their ``size``-word shingles.
-
-    Two documents are linked when they share at least ``percent`` in a hundred of all
-    the shingles they have. Returns doc_id, n_shingles and component_id, the smallest
-    id that a chain of links reaches, one row for each row of ``docs``. A-Z count as
-    lower case. A text of fewer words is one shingle; null and empty texts, and rows
-    with a null id, are linked with nothing. Repeated rows share their component.
-    """
+def _linked_sets(docs: DataFrame, size: int, percent: int, every: bool) -> tuple[DataFrame, DataFrame]:
+    """Each row's shingle set (doc_id, n_shingles, whole: the set's hash), and links between sets (a, b)."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -278,7 +278,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         for group in grouped(batches, "tree"):
             ids = group["whole"].to_numpy()
             sets = [s.values.to_numpy().view(_U64) for s in group["grams"]]
-            links = np.array(similar_sets(sets, percent), np.int64).reshape(-1, 2)
+            links = np.array(similar_sets(sets, percent, every), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(ids[links[:, 0]]), pa.array(ids[links[:, 1]])], names=["a", "b"])
 
     # The first document with each set brings it to its trees.
@@ -286,7 +286,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         F.min("doc_id").alias("doc_id"))
     sets = docs.join(holders.hint("shuffle_hash"), "doc_id").mapInArrow(shingle, "tree long, whole long, grams array<long>")
     links = sets.repartition("tree").sortWithinPartitions("tree").mapInArrow(join, "a long, b long")
-    roots = connected_components(materialize(links)).withColumnRenamed("node", "whole")
+    return described, materialize(links)
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """Group ``docs`` (doc_id, text) by the Jaccard similarity of their ``size``-word shingles.
+
+    Two documents are linked when they share at least ``percent`` in a hundred of all
+    the shingles they have. Returns doc_id, n_shingles and component_id, the smallest
+    id that a chain of links reaches, one row for each row of ``docs``. A-Z count as
+    lower case. A text of fewer words is one shingle; null and empty texts, and rows
+    with a null id, are linked with nothing. Repeated rows share their component.
+    """
+    described, links = _linked_sets(docs, size, percent, every=False)
+    roots = connected_components(links).withColumnRenamed("node", "whole")
     grouped_docs = described.select("doc_id", "n_shingles", F.when(
         F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("whole")).alias("whole")).join(
         roots, "whole", "left").select("doc_id", "n_shingles", F.coalesce("root", "whole").alias("component"))
@@ -295,6 +308,25 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def similarity_links(docs: DataFrame, size: int = 5, percent: int = 80) -> tuple[DataFrame, DataFrame]:
+    """All links behind :func:`near_duplicates`, which keeps only the groups that they form.
+
+    Returns the rows of ``docs`` as doc_id, n_shingles, shingle_set (a hash that equal sets
+    share) and n_links, the number of other rows that are similar, equal ones included; and
+    every pair of different sets that are similar, once, as a < b. Rows with a null id and
+    texts without words have no set and no links.
+    """
+    described, links = _linked_sets(docs, size, percent, every=True)
+    links = materialize(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    rows = described.select("doc_id", "n_shingles", F.when(
+        F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("whole")).alias("shingle_set"))
+    held = rows.where("shingle_set is not null").groupBy("shingle_set").agg(F.count("*").alias("n"))
+    near = links.union(links.select("b", "a")).join(held.withColumnRenamed("shingle_set", "b"), "b").select("a", "n")
+    counts = near.union(held.select("shingle_set", F.col("n") - 1)).groupBy("a").agg(F.sum("n").alias("n_links"))
+    return rows.join(counts.withColumnRenamed("a", "shingle_set"), "shingle_set", "left").select(
+        "doc_id", "n_shingles", "shingle_set", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")), links
+
+
 def run_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Components of documents that share nine tenths of their three-word shingles."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"), size=3, percent=90)

@@ -64,6 +64,20 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
         assert got == {i: (len(s), _root(parent, i)) for i, s in sets.items()}
 
 
+def test_similarity_links_are_complete(spark):
+    words = [f"w{k}" for k in range(40)]
+    texts = [" ".join(words[k:k + 30]) for k in (0, 1, 2, 3, 4, 0, 9)] + [None, ""]
+    sets = [{tuple(t.split()[k:k + 3]) for k in range(28)} if t else set() for t in texts]
+    docs = spark.createDataFrame([*enumerate(texts), (None, texts[0]), (6, texts[6])], "doc_id long, text string")
+    rows, links = jaccard_join.similarity_links(docs, size=3, percent=80)
+    near = {(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets) if a != b and x and 100 * len(x & y) >= 80 * len(x | y)}
+    got = {r.doc_id: r for r in rows.collect()}
+    assert {i: r.n_links for i, r in got.items()} == {None: 0} | {
+        i: sum(a == i for a, _ in near) + (i == 6) for i in range(len(texts))}
+    assert sorted((r.a, r.b) for r in links.collect()) == sorted({
+        tuple(sorted((got[a].shingle_set, got[b].shingle_set))) for a, b in near if sets[a] != sets[b]})
+
+
 def test_connected_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(90, 91), (7, 7)], "a long, b long")
     got = {r.node: r.root for r in connected_components(edges).collect()}
