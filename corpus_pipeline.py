@@ -32,10 +32,19 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
         docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+def without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """One row for each doc_id and text. Only rows that may be repeated are shuffled with their text."""
+    key = F.xxhash64("doc_id", "text")
+    several = materialize(docs.groupBy(key.alias("__key")).count().where("count > 1").select("__key"))
+    keyed = docs.withColumn("__key", key)
+    return keyed.join(several, "__key", "left_anti").select(docs.columns).union(
+        keyed.join(several, "__key", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group that shares four fifths of its five-word shingles."""
+    """The first document of every group that shares four fifths of its five-word shingles, once."""
     others = near_duplicates(docs, size=5, percent=80).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(others.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    return without_repeated_rows(docs).join(others.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

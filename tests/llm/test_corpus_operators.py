@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from immolens.llm import (
     decontamination, jaccard_join, line_dedup, packing, preferences, quality_model, quality_rules, substring_dedup,
     token_files, toxicity,
@@ -64,6 +65,13 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
         assert got == {i: (len(s), _root(parent, i)) for i, s in sets.items()}
 
 
+def test_groups_keep_repeated_rows_once(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (2, "a b c"), (None, "x y"), (None, "x y"), (None, "z"), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, set(rows) - {(2, "a b c")}))
+
+
 def test_similarity_links_are_complete(spark):
     words = [f"w{k}" for k in range(40)]
     texts = [" ".join(words[k:k + 30]) for k in (0, 1, 2, 3, 4, 0, 9)] + [None, ""]
