@@ -30,44 +30,53 @@ BUCKETS = 10_000
 _BLOCK = 64
 
 
-def _crc_tables() -> np.ndarray:
-    """Table ``k`` moves a CRC-32 register past ``2 ** k`` zero bytes, a byte of the register at a time."""
-    byte = np.arange(256, dtype=np.uint32)
-    for _ in range(8):
-        byte = np.where(byte & 1, byte >> 1 ^ np.uint32(0xEDB88320), byte >> 1)
-    one = np.stack([byte, *(np.arange(256, dtype=np.uint32) << np.uint32(8 * k) >> np.uint32(8) for k in (1, 2, 3))])
-    tables = [one]
-    for _ in range(31):
-        tables.append(_past(tables[-1], tables[-1]))
-    return np.stack(tables)
-
-
 def _past(table: np.ndarray, register: np.ndarray) -> np.ndarray:
+    """Registers moved on by a table with a row for each byte of the register."""
     return (table[0][register & 255] ^ table[1][register >> 8 & 255]
             ^ table[2][register >> 16 & 255] ^ table[3][register >> 24])
 
 
-_CRC = _crc_tables()
+def _crc_tables() -> tuple[np.ndarray, list[np.ndarray]]:
+    """Tables that move a CRC-32 register past 0 to 31 zero bytes, and past 32, 64, 128 ... of them."""
+    byte = np.arange(256, dtype=np.uint32)
+    still = np.stack([byte << np.uint32(8 * k) for k in range(4)])
+    for _ in range(8):
+        byte = np.where(byte & 1, byte >> 1 ^ np.uint32(0xEDB88320), byte >> 1)
+    one = np.stack([byte, *(still[1:] >> np.uint32(8))])
+    short = [still]
+    for _ in range(32):
+        short.append(_past(one, short[-1]))
+    doubled = [short.pop()]
+    for _ in range(26):
+        doubled.append(_past(doubled[-1], doubled[-1]))
+    return np.stack(short), doubled
+
+
+_SHORT, _DOUBLED = _crc_tables()
+_SHORT_FLAT = _SHORT.ravel()
 
 
 def crc_past_zeros(register: np.ndarray, n: np.ndarray) -> np.ndarray:
     """CRC-32 registers after ``n`` more zero bytes each."""
-    register = register.copy()
-    for k in range(int(n.max(initial=0)).bit_length()):
-        some = np.flatnonzero(n >> k & 1)
-        register[some] = _past(_CRC[k], register[some])
-    return register
+    at = (n & 31) << 10
+    moved = _SHORT_FLAT[at + (register & 255)]
+    for k in (1, 2, 3):
+        moved ^= _SHORT_FLAT[at + (register >> 8 * k & 255) + 256 * k]
+    for k in range(int(n.max(initial=0) >> 5).bit_length()):
+        some = np.flatnonzero(n >> 5 + k & 1)
+        moved[some] = _past(_DOUBLED[k], moved[some])
+    return moved
 
 
 def _crc_of_words(words: Words) -> np.ndarray:
     """Registers after the bytes of each word, from zero."""
     register = np.zeros(len(words.starts), np.uint32)
-    todo, at, step = np.arange(len(register)), words.starts, 0
+    todo, state, at, left = np.arange(len(register)), register, words.starts, words.ends - words.starts
     while len(todo):
-        state = register[todo]
-        register[todo] = state >> 8 ^ _CRC[0][0][(state ^ words.data[at]) & 255]
-        more = at + 1 < words.ends[todo]
-        todo, at, step = todo[more], at[more] + 1, step + 1
+        state = state >> 8 ^ _SHORT[1][0][(state ^ words.data[at]) & 255]
+        register[todo] = state
+        more = np.flatnonzero(left > 1)
+        todo, state, at, left = todo[more], state[more], at[more] + 1, left[more] - 1
     return register
 
 
@@ -76,8 +85,9 @@ def run_buckets(words: Words, longest: int = 3) -> tuple[np.ndarray, np.ndarray]
     words joined by spaces, modulo ``BUCKETS``."""
     text, sizes, own = words.text_of_word(), words.ends - words.starts, _crc_of_words(words)
     # What a word adds to a register that has come past a space and its own length.
-    after_space = own ^ crc_past_zeros(np.full(len(own), _CRC[0][0][32]), sizes)
-    run = own ^ crc_past_zeros(np.full(len(own), 0xFFFFFFFF, np.uint32), sizes)
+    lengths = np.arange(sizes.max(initial=0) + 1)
+    after_space, run = (own ^ crc_past_zeros(np.full(len(lengths), start, np.uint32), lengths)[sizes]
+                        for start in (_SHORT[1][0][32], 0xFFFFFFFF))
     texts, buckets = [], []
     for length in range(longest):
         if length:
@@ -175,7 +185,7 @@ def draw_like_target(docs: DataFrame, target: DataFrame, percent: int = 5, min_w
     weighed = importance_weights(docs, bucket_gains(bucket_counts(docs), bucket_counts(target)))
     drawn = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256), 1, 8), 16, 10)
     noise = F.floor(F.lit(-1000.0) * F.log(-F.log((drawn.cast("double") + 0.5) / 4294967296.0)))
-    scored = weighed.withColumn("score", F.col("weight") + noise)
+    scored = materialize(weighed).withColumn("score", F.col("weight") + noise)
     # Sorted ranges span many tasks; a row's rank is its place in its range after the rows of the ranges before.
     eligible = F.col("n_words") >= min_words
     order = [eligible.desc(), F.desc("score"), F.asc("doc_id")]
