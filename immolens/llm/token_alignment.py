@@ -30,6 +30,8 @@ from immolens.session import materialize
 
 #: Token ends that each piece of a merge handles.
 PIECE_ENDS = 64
+#: Text that is aligned at once. Arrays of several tokens' worth of it still fit into the processor's cache.
+STRETCH_BYTES = 1 << 20
 
 _STRETCH = ("stretch long, doc_ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
             "groups array<string>, pairs array<long>, holders array<long>, "
@@ -209,7 +211,7 @@ def align_tokens(docs: DataFrame, byte_level: str | None = None, piece_model: st
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stretch = TaskContext.get().partitionId() << 32
         tokenizers = byte_level_tokenizer(definition.value), piece_tokenizer(model.value)
-        for part in slices(batches):
+        for part in slices(batches, limit=STRETCH_BYTES):
             columns = [pa.array([stretch]), *_describe(part, *tokenizers, digest)]
             yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in _STRETCH.split(", ")])
             stretch += 1
