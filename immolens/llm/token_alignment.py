@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import json
 import os
 from collections.abc import Callable, Iterator
 
@@ -32,6 +33,10 @@ from immolens.session import materialize
 PIECE_ENDS = 64
 #: Text that is aligned at once. Arrays of several tokens' worth of it still fit into the processor's cache.
 STRETCH_BYTES = 1 << 20
+#: Distinct pieces of text whose ids a worker remembers.
+CACHED_PIECES = 500_000
+#: How byte-level tokenizers cut a text before they merge bytes.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _STRETCH = ("stretch long, doc_ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
             "groups array<string>, pairs array<long>, holders array<long>, "
@@ -95,6 +100,8 @@ class SpacedTokenizer(WordTokenizer):
 
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and how many each has."""
+        if len(self._hashes) > CACHED_PIECES:
+            self._forget()
         ids, counts = self.encode(texts, 0)
         inner = np.ones(len(ids), bool)
         inner[np.cumsum(counts) - 1] = False
@@ -107,19 +114,20 @@ class SpacedTokenizer(WordTokenizer):
 
 @functools.lru_cache(maxsize=2)
 def byte_level_tokenizer(definition: str) -> SpacedTokenizer:
-    """A byte-level tokenizer of the tokenizers library, from its JSON definition."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
-    from tokenizers import Tokenizer
+    """A byte-level tokenizer from its JSON definition. Its ids have to follow the order of its merges."""
+    import tiktoken
 
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     # The vocabulary writes printable Latin-1 bytes as themselves and the others as the characters from 256 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-    spelled = [bytes(byte_of[c] for c in tokenizer.id_to_token(k) if c in byte_of) for k in range(tokenizer.get_vocab_size())]
-    return SpacedTokenizer(
-        lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], spelled)
+    parts = json.loads(definition)
+    special = {t["content"] for t in parts["added_tokens"]}
+    ranks = {bytes(byte_of[c] for c in token): k for token, k in parts["model"]["vocab"].items() if token not in special}
+    encoding = tiktoken.Encoding("byte level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
+    spelled = dict(zip(ranks.values(), ranks))
+    return SpacedTokenizer(lambda words: [encoding.encode_ordinary(w) for w in words],
+                           [spelled.get(k, b"") for k in range(max(spelled) + 1)])
 
 
 @functools.lru_cache(maxsize=2)
@@ -187,6 +195,18 @@ def _describe(part: pa.RecordBatch, first: SpacedTokenizer, second: SpacedTokeni
         whole(np.bincount(doc_of_linked, minlength=len(texts)), pa.int32()), whole(linked, pa.int32()), whole(times, pa.int32())]
 
 
+def _unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each pair of ids of a stretch."""
+    for batch in batches:
+        for stretch, pairs, holders in zip(batch["stretch"].to_pylist(), batch["pairs"], batch["holders"]):
+            for first in range(0, len(pairs), 50_000):
+                part = pairs.values[first:first + 50_000]
+                place = np.arange(first, first + len(part), dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(part), stretch)), pa.array(place), part, holders.values[first:first + 50_000]],
+                    names=["stretch", "place", "pair", "n"])
+
+
 def align_tokens(docs: DataFrame, byte_level: str | None = None, piece_model: str | None = None,
                  digest: bool = False) -> DataFrame:
     """Align the tokens of a byte-level tokenizer (A) and a sentencepiece one (B) for each row of ``docs`` (doc_id, text).
@@ -219,8 +239,7 @@ def align_tokens(docs: DataFrame, byte_level: str | None = None, piece_model: st
     stretches = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, _STRETCH), "zstd")
 
     # A pair occurs once in a stretch at most, so neither the counts nor their way back depend on how common it is.
-    held = stretches.select("stretch", F.posexplode(F.arrays_zip("pairs", "holders")).alias("place", "p")).select(
-        "stretch", "place", F.col("p.pairs").alias("pair"), F.col("p.holders").alias("n"))
+    held = stretches.select("stretch", "pairs", "holders").mapInArrow(_unfold, "stretch long, place int, pair long, n long")
     counts = materialize(held.groupBy("pair").agg(F.sum("n").alias("count")))
     token = F.shiftright("pair", 32).alias("token")
     best = counts.groupBy(token).agg(F.max("count").alias("best"))  # a row for each id of the vocabulary
