@@ -105,7 +105,9 @@ def materialize(df: DataFrame, compression: str = "snappy") -> DataFrame:
     files.deleteOnExit(folder)
     _materialized.append(path)
     df.write.mode("errorifexists").option("compression", compression).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    written._materialized_path = path
+    return written
 
 
 #: Folders that this process wrote and has not deleted yet.
@@ -119,6 +121,15 @@ def _hadoop_path(spark: SparkSession, path: str):
     return folder, folder.getFileSystem(context._jsc.hadoopConfiguration())
 
 
+def release(written: DataFrame) -> None:
+    """Delete the folder behind a frame that :func:`materialize` returned, once nothing reads it any more."""
+    path = written._materialized_path
+    if path in _materialized:
+        _materialized.remove(path)
+        folder, files = _hadoop_path(written.sparkSession, path)
+        files.delete(folder, True)
+
+
 def release_materialized(spark: SparkSession) -> int:
     """Delete what :func:`materialize` has written in this process, and return how many
     folders that were. Frames that still read them can't be used afterwards."""
