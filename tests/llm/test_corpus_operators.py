@@ -107,6 +107,16 @@ def test_repeated_passages_equal_a_scan(docs, rows):
     assert got == expected
 
 
+@pytest.mark.parametrize("large_bucket", [0, 10_000])
+def test_texts_with_one_id_are_told_apart(spark, monkeypatch, large_bucket):
+    monkeypatch.setattr(substring_dedup, "LARGE_BUCKET", large_bucket)
+    long = [f"w{k}" for k in range(60)]
+    rows = [(1, " ".join(long)), (2, " ".join(long)), (2, "short one"), (3, "a b c d"), (2, "short one"), (4, " ".join(["x", *long[7:40], "y"])),
+            (5, " ".join(["z", *long[3:33]]))]
+    got = [tuple(r)[:3] for r in substring_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(got) == [(1, 60, 0), (2, 2, 0), (2, 2, 0), (2, 60, 60), (3, 4, 0), (4, 35, 33), (5, 31, 30)]
+
+
 @pytest.mark.parametrize("block_words", [20, 10_000])
 def test_contamination_equals_a_scan(spark, docs, rows, block_words):
     words = {i: re.findall(r"[a-z0-9\x80-\U0010ffff]+", (t or "").lower()) for i, t in rows}
