@@ -51,7 +51,7 @@ def _region_analysis(spark: SparkSession, landing_dir: str) -> DataFrame:
                             ind.load_income(spark, landing_dir),
                             ind.load_unemployment(spark, landing_dir),
                             ind.load_poverty(spark, landing_dir))
-    return reg.region_analysis(tx.load_transactions(spark, landing_dir),
+    return reg.region_analysis(tx.load_sale_lines(spark, landing_dir),
                                reg.load_mapping(spark, landing_dir), pop, inc, unemp, pov)
 
 

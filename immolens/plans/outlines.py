@@ -76,7 +76,7 @@ def run_region_price_map_classes(spark: SparkSession, landing_dir: str) -> DataF
                             ind.load_income(spark, landing_dir),
                             ind.load_unemployment(spark, landing_dir),
                             ind.load_poverty(spark, landing_dir))
-    regions = reg.region_analysis(tx.load_transactions(spark, landing_dir),
+    regions = reg.region_analysis(tx.load_sale_lines(spark, landing_dir),
                                   reg.load_mapping(spark, landing_dir), pop, inc, unemp, pov)
     prices = regions.select(F.col("code_region").alias("code"), "prix_m2_moyen")
     return price_map(load_outlines(spark, landing_dir), prices, "region")

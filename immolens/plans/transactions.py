@@ -21,9 +21,10 @@ from immolens.functions import (
     require_columns,
     unit_price,
 )
+from immolens.functions.dates import month_key
 from immolens.sources.delimited import scan_delimited, write_csv
 from immolens.sources.landing import SALES, read_landed
-from immolens.sources.tables import write_table
+from immolens.sources.tables import read_table, write_table
 from immolens.session import export_path
 
 #: The eight sale-line columns kept from the raw file, in stored order.
@@ -33,6 +34,8 @@ SALE_COLUMNS = (
 )
 
 TRANSACTIONS_TABLE = "transactions"
+#: How the stored sale lines are partitioned.
+MONTHLY = ("sale_month",)
 DEPT_SUMMARY_TABLE = "spark_dept_analysis"
 
 # Reference SQL (DuckDB dialect) for the clean sale lines, without the id,
@@ -157,10 +160,27 @@ def load_transactions(spark: SparkSession, landing_dir: str) -> DataFrame:
     return clean_transactions(read_landed(spark, landing_dir, SALES))
 
 
+def store_transactions(transactions: DataFrame, mode: str = "overwrite") -> DataFrame:
+    """Store clean sale lines as table ``transactions``, in a folder for each month of sale, and return the
+    stored rows. ``mode`` ``replace_partitions`` replaces only the months that occur."""
+    # Rebalancing gives each month few files of a good size, and a busy month several.
+    lines = with_sale_month(transactions).hint("rebalance", "sale_month")
+    return write_table(lines, TRANSACTIONS_TABLE, mode, MONTHLY).drop(*MONTHLY)
+
+
+def with_sale_month(transactions: DataFrame) -> DataFrame:
+    return transactions.withColumn("sale_month", month_key("date_mutation"))
+
+
+def stored_transactions(spark: SparkSession) -> DataFrame:
+    """The stored sale lines with ``sale_month``; filters on it or on the date of sale skip other months' files."""
+    return read_table(spark, TRANSACTIONS_TABLE)
+
+
 def run_ingest_transactions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Store the cleaned sale lines as table ``transactions`` (replacing an earlier
     load) and as a headed UTF-8 CSV export; return the stored rows."""
-    stored = write_table(load_transactions(spark, landing_dir), TRANSACTIONS_TABLE)
+    stored = store_transactions(load_transactions(spark, landing_dir))
     write_csv(stored, export_path(spark, TRANSACTIONS_TABLE))
     return stored
 
@@ -172,7 +192,7 @@ def ingest_sales_file(spark: SparkSession, path: str, sep: str = "|",
     as text, clean with :func:`clean_transactions`, store as table
     ``transactions`` and return the stored rows."""
     raw = scan_delimited(spark, path, sep=sep, encoding=encoding)
-    return write_table(clean_transactions(raw), TRANSACTIONS_TABLE)
+    return store_transactions(clean_transactions(raw))
 
 
 def dept_price_summary(transactions: DataFrame) -> DataFrame:

@@ -48,12 +48,12 @@ def monthly_dept_price_trend(transactions: DataFrame) -> DataFrame:
 
 def run_commune_price_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Sales count, mean and median price per m² per commune."""
-    return commune_price_summary(tx.load_transactions(spark, landing_dir))
+    return commune_price_summary(tx.load_sale_lines(spark, landing_dir))
 
 
 def run_monthly_dept_price_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Monthly mean price per m² per department with its month-over-month change."""
-    return monthly_dept_price_trend(tx.load_transactions(spark, landing_dir))
+    return monthly_dept_price_trend(tx.load_sale_lines(spark, landing_dir))
 
 
 # -- reference SQL (DuckDB dialect) ---------------------------------------------

@@ -101,7 +101,7 @@ def materialize(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """
     spark = df.sparkSession
     path = os.path.join(checkpoint_root(spark), "materialized", uuid.uuid4().hex)
-    folder, files = _hadoop_path(spark, path)
+    folder, files = hadoop_path(spark, path)
     files.deleteOnExit(folder)
     _materialized.append(path)
     df.write.mode("errorifexists").option("compression", compression).parquet(path)
@@ -114,7 +114,7 @@ def materialize(df: DataFrame, compression: str = "snappy") -> DataFrame:
 _materialized: list[str] = []
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """``path`` and the file system that holds it, as Hadoop's objects."""
     context = spark.sparkContext
     folder = context._jvm.org.apache.hadoop.fs.Path(path)
@@ -126,7 +126,7 @@ def release(written: DataFrame) -> None:
     path = written._materialized_path
     if path in _materialized:
         _materialized.remove(path)
-        folder, files = _hadoop_path(written.sparkSession, path)
+        folder, files = hadoop_path(written.sparkSession, path)
         files.delete(folder, True)
 
 
@@ -135,6 +135,6 @@ def release_materialized(spark: SparkSession) -> int:
     folders that were. Frames that still read them can't be used afterwards."""
     n = len(_materialized)
     while _materialized:
-        folder, files = _hadoop_path(spark, _materialized.pop())
+        folder, files = hadoop_path(spark, _materialized.pop())
         files.delete(folder, True)
     return n

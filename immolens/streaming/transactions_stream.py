@@ -5,8 +5,9 @@ everything seen before by Spark's streaming ``dropDuplicates``, whose state
 (the key columns of the lines kept so far) lives in the state store and is
 checkpointed with the source offsets, so a restart resumes exactly where the
 last committed batch ended. Each micro-batch is then typed with the batch
-rules and written to its own folder of the stored table, replaced as a whole
-if the batch is replayed after a failure: rows are neither lost nor repeated.
+rules and added to the stored table ``transactions``, which other jobs read; a batch
+that is replayed after a failure replaces its first attempt, so rows are neither
+lost nor repeated.
 For large state, run the session with the RocksDB state store provider.
 """
 
@@ -19,16 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolens.functions import parse_decimal
-from immolens.plans.transactions import SALE_COLUMNS, sale_keys, typed_sale_lines
-from immolens.session import checkpoint_root, table_path
+from immolens.plans.transactions import (
+    MONTHLY, SALE_COLUMNS, TRANSACTIONS_TABLE, sale_keys, stored_transactions, typed_sale_lines, with_sale_month,
+)
+from immolens.session import checkpoint_root, output_root
 from immolens.sources.landing import SALES, landed_glob, landed_path
+from immolens.sources.tables import publish_stream, write_stream_load
 
 #: Ids are ``(batch << ID_BATCH_SHIFT) + row number within the batch``: room for
 #: 2^28 batches of 2^35 lines.
 ID_BATCH_SHIFT = 35
 #: Layout version of the kept progress and state; a change of layout gets new folders.
-STATE_VERSION = 2
-BATCH_COLUMN = "ingest_batch"
+STATE_VERSION = 3
 
 
 def with_batch_ids(lines: DataFrame, batch_id: int) -> DataFrame:
@@ -43,11 +46,15 @@ def with_batch_ids(lines: DataFrame, batch_id: int) -> DataFrame:
     return lines.sortWithinPartitions(*SALE_COLUMNS).select(ids.alias("id"), *SALE_COLUMNS)
 
 
-def ingest_sales_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
+def ingest_sales_stream(spark: SparkSession, source: str, stream: str, checkpoint: str,
                         schema, max_files_per_trigger: int | None = None,
                         available_now: bool = True):
     """Start the incremental ingest from ``source`` (a folder or glob of Parquet
-    sales files) into the Parquet table at ``table``; returns the query."""
+    sales files) into the stored table ``transactions``; returns the query.
+
+    ``stream`` names the ingest: the table holds the lines of its batches, and takes
+    the place of what another ingest has stored.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -57,8 +64,8 @@ def ingest_sales_stream(spark: SparkSession, source: str, table: str, checkpoint
         & parse_decimal("valeur_fonciere", to="decimal(12,2)").isNotNull()).dropDuplicates()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = with_batch_ids(typed_sale_lines(batch), batch_id)
-        out.write.mode("overwrite").parquet(os.path.join(table, f"{BATCH_COLUMN}={batch_id}"))
+        lines = with_sale_month(with_batch_ids(typed_sale_lines(batch), batch_id))
+        write_stream_load(lines, TRANSACTIONS_TABLE, stream, batch_id, MONTHLY)
 
     writer = (distinct_keys.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint).outputMode("append"))
@@ -66,26 +73,19 @@ def ingest_sales_stream(spark: SparkSession, source: str, table: str, checkpoint
     return writer.start()
 
 
-def read_ingested(spark: SparkSession, table: str, schema) -> DataFrame:
-    """The stored lines of every committed batch."""
-    from pyspark.sql.types import LongType, StructField, StructType
-
-    full = StructType([StructField("id", LongType()), *schema.fields,
-                       StructField(BATCH_COLUMN, LongType())])
-    return spark.read.schema(full).parquet(table).drop(BATCH_COLUMN)
-
-
 def run_transactions_incremental_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Ingest the landed sales file(s) incrementally and return the stored lines.
+    """Ingest the landed sales file(s) incrementally into the stored table ``transactions`` and return its lines.
 
-    Progress and the stored table are kept per source, so running the job again
-    picks up only files that landed since and leaves earlier rows untouched.
+    Progress and batches are kept per source, so running the job again picks up only
+    files that landed since and leaves earlier rows untouched. If another ingest has
+    replaced the table meanwhile, the stream's lines take its place again.
     """
-    tag = f"v{STATE_VERSION}_" + hashlib.sha1(landing_dir.rstrip("/").encode()).hexdigest()[:12]
-    table = table_path(spark, f"transactions_stream_{tag}")
-    checkpoint = os.path.join(checkpoint_root(spark), f"transactions_stream_{tag}")
+    place = f"{output_root(spark)} {landing_dir.rstrip('/')}"
+    stream = f"stream_v{STATE_VERSION}_" + hashlib.sha1(place.encode()).hexdigest()[:12]
     schema = spark.read.parquet(landed_path(landing_dir, SALES)).schema
-    query = ingest_sales_stream(spark, landed_glob(landing_dir, SALES), table, checkpoint, schema)
+    query = ingest_sales_stream(spark, landed_glob(landing_dir, SALES), stream,
+                                os.path.join(checkpoint_root(spark), f"transactions_{stream}"), schema)
     query.awaitTermination()
-    typed = typed_sale_lines(sale_keys(spark.createDataFrame([], schema))).schema
-    return read_ingested(spark, table, typed)
+    typed = typed_sale_lines(sale_keys(spark.createDataFrame([], schema)))
+    publish_stream(with_sale_month(with_batch_ids(typed, 0)), TRANSACTIONS_TABLE, stream, MONTHLY)
+    return stored_transactions(spark).drop(*MONTHLY)

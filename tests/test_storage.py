@@ -43,6 +43,20 @@ def test_clustered_layout_round_trip(spark, odd_dir):
     assert "PartitionFilters: [isnotnull(sale_month" in plan
 
 
+@pytest.mark.parametrize("which", ["medium_dir", "small_dir"])
+def test_lookups_skip_most_row_groups(spark, request, which):
+    import pyarrow.parquet as pq
+
+    stored = st.run_transactions_clustered_layout(spark, request.getfixturevalue(which))
+    files = [f.removeprefix("file://").removeprefix("file:") for f in stored.inputFiles()]
+    groups = [g for f in files for p in [pq.ParquetFile(f)] for g in (p.read_row_group(k).to_pylist() for k in range(p.num_row_groups))]
+    held = {c: sorted(((sum(r[c] == value for g in groups for r in g), value) for value in {r[c] for g in groups for r in g}))
+            for c in ("code_postal", "commune")}
+    for column, counts in held.items():
+        _, value = counts[len(counts) // 2]
+        assert sum(any(r[column] == value for r in g) for g in groups) < len(groups) / 3
+
+
 def test_jdbc_export_round_trip(spark, small_dir):
     src = tx.load_transactions(spark, small_dir)
     back = st.run_export_transactions_jdbc(spark, small_dir)

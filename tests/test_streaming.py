@@ -24,22 +24,22 @@ def _no_id(df):
 def test_sales_stream_equals_batch_across_restart(spark, odd_dir):
     raw = read_landed(spark, odd_dir, SALES)
     work = tempfile.mkdtemp(prefix="sales-stream-")
-    src, table, cp = (os.path.join(work, x) for x in ("in", "table", "cp"))
+    src, cp = (os.path.join(work, x) for x in ("in", "cp"))
     parts = raw.randomSplit([1.0, 1.0, 1.0, 1.0], seed=7)
-    typed = tx.typed_sale_lines(tx.sale_keys(raw.limit(0))).schema
+    tx.run_ingest_transactions(spark, odd_dir)  # the stream takes the table over
     for i, part in enumerate(parts[:2]):
         part.write.parquet(os.path.join(src, f"f{i}"))
-    q = ts.ingest_sales_stream(spark, os.path.join(src, "*"), table, cp, raw.schema,
+    q = ts.ingest_sales_stream(spark, os.path.join(src, "*"), "restarted", cp, raw.schema,
                                max_files_per_trigger=1)
     q.awaitTermination()
-    first = ts.read_ingested(spark, table, typed)
+    first = tx.stored_transactions(spark).drop("sale_month")
     ids_before = {r.id: tuple(r) for r in first.collect()}
     for i, part in enumerate(parts[2:], start=2):
         part.write.parquet(os.path.join(src, f"f{i}"))
-    q = ts.ingest_sales_stream(spark, os.path.join(src, "*"), table, cp, raw.schema,
+    q = ts.ingest_sales_stream(spark, os.path.join(src, "*"), "restarted", cp, raw.schema,
                                max_files_per_trigger=1)
     q.awaitTermination()
-    final = ts.read_ingested(spark, table, typed)
+    final = tx.stored_transactions(spark).drop("sale_month")
     assert _no_id(final) == _no_id(tx.clean_transactions(raw))
     ids = [r.id for r in final.select("id").collect()]
     assert len(ids) == len(set(ids))
@@ -50,6 +50,7 @@ def test_sales_stream_equals_batch_across_restart(spark, odd_dir):
 def test_registered_sales_stream_rerun_is_stable(spark, small_dir):
     a = ts.run_transactions_incremental_stream(spark, small_dir)
     n = a.count()
+    tx.store_transactions(tx.load_transactions(spark, small_dir).limit(3))
     b = ts.run_transactions_incremental_stream(spark, small_dir)
     assert b.count() == n == tx.load_transactions(spark, small_dir).count()
 
