@@ -158,8 +158,10 @@ def _selection(spark, landing_dir, **params) -> DataFrame:
 
 
 def run_market_selection(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Flats sold in the first half of 2024 at 1,000 to 8,000 € per m², with the ids of the stored sales."""
-    return market_selection(tx.load_transactions(spark, landing_dir), **TEST_SELECTION)
+    """Flats sold in the first half of 2024 at 1,000 to 8,000 € per m², from the stored sales: only
+    the files of these months are read."""
+    tx.store_transactions(tx.load_transactions(spark, landing_dir))
+    return market_selection(tx.stored_transactions(spark), **TEST_SELECTION)
 
 
 def run_market_kpis(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,8 +38,8 @@ def scan_delimited(spark: SparkSession, path: str, sep: str = ",", encoding: str
 
 def sniff_separator(spark: SparkSession, path: str, candidates: Sequence[str] = (";", ",")) -> str:
     """Pick the separator from the header line: the candidate that splits it into
-    the most fields (a semicolon file with commas in names still wins)."""
-    header = spark.read.text(path).limit(1).collect()
+    the most fields (a semicolon file with commas in names still wins). What stands in quotes doesn't count."""
+    header = spark.read.text(path).limit(1).select(F.regexp_replace("value", '"[^"]*"', "")).collect()
     if not header:
         return candidates[0]
     line = header[0][0]
@@ -47,24 +47,37 @@ def sniff_separator(spark: SparkSession, path: str, candidates: Sequence[str] =
 
 
 def scan_any_delimiter(spark: SparkSession, path: str, candidates: Sequence[str] = (";", ","),
-                       encoding: str = "UTF-8") -> DataFrame:
-    """Read a delimited file whose separator may be any of ``candidates``."""
+                       encoding: str = "UTF-8", multiline: bool = False) -> DataFrame:
+    """Read a delimited file whose separator may be any of ``candidates``; see :func:`scan_delimited`."""
     return scan_delimited(spark, path, sep=sniff_separator(spark, path, candidates),
-                          encoding=encoding)
+                          encoding=encoding, multiline=multiline)
 
 
 def scan_sheet_export(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """A spreadsheet exported as delimited text, as ``(row_no, cells)`` rows.
 
     Sheets carry title lines above their header, so rows are kept by position:
-    ``row_no`` is the 1-based line number and ``cells`` the split fields, empty
-    fields NULL. Each exported sheet is one small file, read whole.
+    ``row_no`` is the 1-based number of the record and ``cells`` its fields, empty
+    ones NULL. Quoted cells may hold separators, line breaks and doubled quotes; blank lines
+    are records too. Each exported sheet is one small file, read whole.
     """
-    lines = (spark.read.text(path, wholetext=True)
-             .select(F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "line")))
-    cells = F.transform(F.split(F.col("line"), sep, -1),
-                        lambda x: F.when(x != "", x))
-    return lines.select((F.col("pos") + 1).cast("int").alias("row_no"), cells.alias("cells"))
+    quoted, plain = r'"[^"]*+(?:""[^"]*+)*+"', rf'(?:(?!\Q{sep}\E)[^"\r\n])*+'
+    field = rf"({quoted}|{plain})(\Q{sep}\E|\r?\n|\z)"
+    text = F.regexp_replace("value", r"^\x{FEFF}|\r?\n\z", "")
+    fields = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("file"), F.posexplode(F.regexp_extract_all(text, F.lit(field), F.lit(0))).alias("pos", "field"))
+    # The match at the end of the text that follows a field without a terminator is no field.
+    before = F.lag("field").over(Window.partitionBy("file").orderBy("pos"))
+    ends = lambda c: c.rlike(rf"(\Q{sep}\E|\n)\z")
+    fields = fields.withColumn("real", before.isNull() | ends(before)).where("real")
+    raw = F.regexp_extract("field", field, 1)
+    cell = F.when(raw.startswith('"'), F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))).otherwise(raw)
+    breaks = F.regexp_extract("field", field, 2).endswith("\n").cast("int")
+    rows = fields.withColumn("breaks", breaks).withColumn("row_no", (F.lit(1) + F.sum("breaks").over(
+        Window.partitionBy("file").orderBy("pos")) - F.col("breaks")).cast("int"))
+    cells = F.array_sort(F.collect_list(F.struct("pos", F.nullif(cell, F.lit("")).alias("cell"))))
+    return rows.groupBy("file", "row_no").agg(cells.alias("cells")).select(
+        "row_no", F.transform("cells", lambda c: c["cell"]).alias("cells"))
 
 
 def csv_writer(df: DataFrame, mode: str = "overwrite") -> DataFrameWriter:
