@@ -20,6 +20,8 @@ from immolens.llm.words import ALNUM, hash_ranges, slices, split_words
 
 #: Bytes of the word beginnings that count as terms.
 STEMS = (4, 6)
+#: Terms of training texts whose slopes are computed at once, about.
+FIT_TERMS = 1 << 17
 
 
 def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,22 +71,28 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(logits, -40, 40))), sums
 
     def fit(self, place: np.ndarray, texts: np.ndarray, labels: np.ndarray, steps: int, penalty: float) -> None:
-        """Adam on all rows at once."""
+        """Adam on all rows at once. Slopes are added up over blocks of texts, which bounds the memory."""
         n, rate = len(labels), 0.05
         share = (labels.sum() + 0.5) / (n + 1)
         self.bias = float(np.log(share / (1 - share)))
+        cuts = np.unique([0, *texts[FIT_TERMS::FIT_TERMS], n])
+        bounds = np.searchsorted(texts, cuts)
+        blocks = [(place[a:b], texts[a:b] - first, labels[first:end]) for a, b, first, end in zip(bounds, bounds[1:], cuts, cuts[1:])]
         state = [np.zeros((len(self.terms), self.vectors.shape[1] + 1)) for _ in range(2)]
         for step in range(1, steps + 1):
-            score, sums = self.scores(place, texts, n)
-            error = (score - labels)[texts, None]
-            slope = _sums(np.hstack([error, error * (sums[texts] - self.vectors[place])]), place, len(self.terms)) / n
+            slope, off = np.zeros(state[0].shape), 0.0
+            for terms, rows, truth in blocks:
+                score, sums = self.scores(terms, rows, len(truth))
+                error = (score - truth)[rows, None]
+                slope += _sums(np.hstack([error, error * (sums[rows] - self.vectors[terms])]), terms, len(self.terms)) / n
+                off += float(np.sum(score - truth)) / n
             now = np.hstack([self.weights[:, None], self.vectors])
             slope += penalty * now
             state[0] += 0.1 * (slope - state[0])
             state[1] += 0.01 * (slope ** 2 - state[1])
             now -= rate * (state[0] / (1 - 0.9 ** step)) / (np.sqrt(state[1] / (1 - 0.99 ** step)) + 1e-8)
             self.weights, self.vectors = now[:, 0], now[:, 1:]
-            self.bias -= rate * float(np.mean(score - labels))
+            self.bias -= rate * off
 
 
 def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS, n_terms: int = 4096, min_docs: int = 4,
@@ -109,16 +117,17 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS, n_term
         return np.where(held < min_docs, 0, off)
 
     # Counts by the first bits of the hashes leave few terms to be counted one by one.
-    held, toxic = np.zeros(1 << 22), np.zeros(1 << 22)
+    held, toxic = np.zeros(1 << 22, np.float32), np.zeros(1 << 22, np.float32)
     for label, terms in zip(truth, rows["terms"]):
         group = np.frombuffer(terms.as_py(), np.uint32) >> 10
         np.add.at(held, group, 1)
         np.add.at(toxic, group, label)
-    odd = surprise(held, toxic)
+    odd = np.concatenate([surprise(*part).astype(np.float32) for part in zip(np.split(held, 64), np.split(toxic, 64))])
     odd = odd > max(np.partition(odd, -4 * n_terms)[-4 * n_terms], 0)
     lists = [t[odd[t >> 10]] for t in (np.frombuffer(t.as_py(), np.uint32) for t in rows["terms"])]
     terms = np.concatenate([np.zeros(0, np.uint32), *lists])
     texts = np.repeat(np.arange(len(lists)), [len(t) for t in lists])
+    del rows, held, toxic
     distinct, code, held = np.unique(terms, return_inverse=True, return_counts=True)
     odd = surprise(held, np.bincount(code, truth[texts], len(distinct)))
     best = np.argsort(-odd, kind="stable")[:n_terms]
