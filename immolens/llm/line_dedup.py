@@ -22,13 +22,19 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from immolens.session import materialize
 
 _WORD = r"[^\x20\x09-\x0D]"
+#: What tells documents apart and orders them: the id, and for texts with the same id a hash of the text.
+_DOC = "struct<doc_id:long,text:long>"
+
+
+def _doc() -> Column:
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text"))
 
 
 def _longest_increasing(values: Sequence[int]) -> list[int]:
@@ -138,10 +144,10 @@ def shortest_runs(at: Sequence[int], chars: Sequence[int], min_chars: int) -> li
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
-    """Lines of ``docs`` (doc_id, text) that an earlier document repeats in order: doc_id and
-    lines, the sorted numbers of the lines (from 0, not counting lines without a word).
+    """Lines of ``docs`` (doc_id, text) that an earlier document repeats in order: doc_id (with a
+    hash of the text, see ``_DOC``) and lines, the sorted numbers of the lines (from 0, not counting lines without a word).
     A repeated block goes if its lines have ``min_chars`` characters together."""
-    each = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.posexplode(
+    each = docs.where("doc_id is not null").select(_doc().alias("doc_id"), F.posexplode(
         F.filter(F.split("text", "\n"), lambda x: x.rlike(_WORD))).alias("at", "text"))
     each = materialize(each.select("doc_id", "at", F.xxhash64("text").alias("line"),
                                    F.least(F.length("text"), F.lit(min_chars)).alias("chars")))
@@ -161,7 +167,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
 
     lines = materialize(each.join(shared.select("line"), "line").groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.struct("at", "line", "chars"))).alias("lines")).mapInArrow(
-        describe, "doc_id long, lines array<struct<at:int,line:long,chars:int>>, shape long, "
+        describe, f"doc_id {_DOC}, lines array<struct<at:int,line:long,chars:int>>, shape long, "
                   "runs array<struct<run:long,left:array<int>>>"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +185,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     def repeated(pairs: DataFrame) -> DataFrame:
         earlier = lines.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("earlier_lines"))
         found = pairs.distinct().join(lines.select("doc_id", "lines"), "doc_id").join(earlier, "earlier").select("doc_id", "lines", "earlier_lines")
-        return materialize(found.mapInArrow(align, "doc_id long, lines array<int>").select(
+        return materialize(found.mapInArrow(align, f"doc_id {_DOC}, lines array<int>").select(
             "doc_id", F.explode("lines").alias("at")).distinct())
 
     # Documents of one shape say the same about any other, so the first stands for all of them.
@@ -227,11 +233,11 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 30, count_column: s
 
     All other columns stay as they are, and so does every row: a text whose lines
     are all repeated becomes empty. Rows with a null id or text are left alone, and
-    repeated rows are treated alike. A line is judged on the input, so the
+    repeated rows are treated alike. Texts with the same id are documents of their own. A line is judged on the input, so the
     first document that holds it always keeps it.
     """
     gone = repeated_lines(docs, min_chars).select(F.col("doc_id").alias("__doc"), F.col("lines").alias("__lines"))
-    joined = docs.join(gone.hint("shuffle_hash"), F.col("doc_id") == F.col("__doc"), "left")
+    joined = docs.join(gone.hint("shuffle_hash"), _doc() == F.col("__doc"), "left")
     return joined.select(*(_drop_lines("text", "__lines").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns),
                          F.coalesce(F.size("__lines"), F.lit(0)).cast("long").alias(count_column))
 

@@ -141,6 +141,13 @@ def test_phrase_search_allows_for_slop(spark):
     assert hits(0) == {2} and hits(1) == {1, 2}
 
 
+def test_lines_of_texts_with_one_id_are_told_apart(spark):
+    a, b, c = (x * 40 for x in "abc")
+    rows = [(1, f"{a}\n{b}"), (2, f"{a}\n{b}"), (2, f"{c}\nonly here"), (2, f"{c}\nonly here"), (3, c)]
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(1, f"{a}\n{b}"), (2, ""), (2, f"{c}\nonly here"), (2, f"{c}\nonly here"), (3, "")]
+
+
 def test_line_dedup_keeps_the_first_holder(spark):
     a, b, c = (x * 40 for x in "abc")
     texts = [f"{a}\n{b}\nshort", f"new\n{a}\n{b}\nshort\n{c}", f"{c}", "short\nother", None, f"{b}\n{a}"]
@@ -203,7 +210,7 @@ def test_line_dedup_equals_all_pairs(spark):
     lines = [x * n for x, n in zip("abcdefgh", (30, 40, 30, 14, 16, 10, 2, 29))]
     texts = [[draw.choice([*lines, f"only in {i}"]) for _ in range(draw.randrange(1, 9))] for i in range(120)]
     docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
-    got = {r.doc_id: r.lines for r in line_dedup.repeated_lines(docs).collect()}
+    got = {r.doc_id.doc_id: r.lines for r in line_dedup.repeated_lines(docs).collect()}
     for i, text in enumerate(texts):
         assert got.get(i, []) == sorted(set().union(*(_repeated_in(t, text, lines) for t in texts[:i])))
 
