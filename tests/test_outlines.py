@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
 from table_checks import assert_same_rows, duck_rows
 from immolens.operators import geometry
+from immolens.operators.geometry import rings_cross
 from immolens.plans import outlines as ol
 
 CASES = [
@@ -101,3 +104,26 @@ def test_simplified_outlines_properties(spark, medium_dir):
         rings = [np.asarray(x, float) for p in r.polygons for x in p]
         if r.n_points_after < r.n_points_before:
             assert not geometry.rings_cross(rings)
+
+
+def _ring(*points):
+    return np.array([*points, points[0]], float)
+
+
+def test_touching_rings_do_not_cross():
+    square = _ring((0, 0), (4, 0), (4, 4), (0, 4))
+    apart = {"corner on an edge": _ring((4, 2), (6, 1), (6, 3)), "shared corner": _ring((4, 4), (6, 4), (6, 6)),
+             "inside, touching": _ring((4, 2), (2, 1), (2, 3)), "away": _ring((9, 9), (10, 9), (10, 10))}
+    meeting = {"through an edge": _ring((3, 1), (6, 2), (3, 3)), "through a corner": _ring((3, 3), (5, 5), (3, 6), (2, 5)),
+               "along an edge": _ring((4, 1), (6, 1), (6, 3), (4, 3))}
+    assert {k: rings_cross([square, ring]) for k, ring in {**apart, **meeting}.items()} == {
+        **dict.fromkeys(apart, False), **dict.fromkeys(meeting, True)}
+    assert rings_cross([_ring((0, 0), (2, 2), (2, 0), (0, 2))])
+    assert not rings_cross([_ring((0, 0), (4, 0), (2, 2), (4, 4), (0, 4), (2, 2))])
+
+
+def test_many_edges_take_seconds():
+    turn = np.linspace(0, 2 * np.pi, 100_001)
+    began = time.perf_counter()
+    assert not rings_cross([np.stack([np.cos(turn), np.sin(turn)], 1)])
+    assert time.perf_counter() - began < 60
