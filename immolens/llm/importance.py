@@ -22,12 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolens.llm.words import ALNUM, Words, slices, split_words
+from immolens.llm.words import ALNUM, SMALL_SLICE_BYTES, Words, slices, split_words
 from immolens.session import materialize
 
 BUCKETS = 10_000
-#: Text that is counted at once. Arrays with a value for each of its words still fit into the processor's cache.
-_TEXT_BYTES = 1 << 20
 #: Documents whose counts are turned into planes at once.
 _BLOCK = 64
 
@@ -107,7 +105,7 @@ def bucket_counts(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
-        for part in slices(batches, limit=_TEXT_BYTES):
+        for part in slices(batches, limit=SMALL_SLICE_BYTES):
             total += np.bincount(run_buckets(split_words(part["text"], ALNUM, lower=True))[1], minlength=BUCKETS)
         held = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["bucket", "n"])
@@ -149,7 +147,7 @@ def importance_weights(docs: DataFrame, gains: np.ndarray) -> DataFrame:
     planes = docs.sparkSession.sparkContext.broadcast(bit_planes(gains, digits))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, limit=_TEXT_BYTES):
+        for part in slices(batches, limit=SMALL_SLICE_BYTES):
             words = split_words(part["text"], ALNUM, lower=True)
             text, bucket = run_buckets(words)
             order = np.argsort(text, kind="stable")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from immolens.llm.tokens import tokenizer_json, word_tokenizer
-from immolens.llm.words import ranges, slices
+from immolens.llm.words import SMALL_SLICE_BYTES, ranges, slices
 from immolens.session import materialize
 
 
@@ -101,7 +101,7 @@ def token_pieces(docs: DataFrame, capacity: int, tokenizer: str | None = None, e
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, item = word_tokenizer(definition.value), TaskContext.get().partitionId() << 40
-        for part in slices(batches):
+        for part in slices(batches, limit=SMALL_SLICE_BYTES):
             ids, lengths = encoder.encode(part["text"], end_id)
             pieces = -(-lengths // capacity)
             doc = np.repeat(np.arange(len(lengths)), pieces)

@@ -26,13 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolens.llm.tokens import WordTokenizer
-from immolens.llm.words import Words, list_column, ranges, slices, split_words
+from immolens.llm.words import SMALL_SLICE_BYTES, Words, list_column, ranges, slices, split_words
 from immolens.session import materialize
 
 #: Token ends that each piece of a merge handles.
 PIECE_ENDS = 64
-#: Text that is aligned at once. Arrays of several tokens' worth of it still fit into the processor's cache.
-STRETCH_BYTES = 1 << 20
 #: Distinct pieces of text whose ids a worker remembers.
 CACHED_PIECES = 500_000
 #: How byte-level tokenizers cut a text before they merge bytes.
@@ -231,7 +229,7 @@ def align_tokens(docs: DataFrame, byte_level: str | None = None, piece_model: st
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stretch = TaskContext.get().partitionId() << 32
         tokenizers = byte_level_tokenizer(definition.value), piece_tokenizer(model.value)
-        for part in slices(batches, limit=STRETCH_BYTES):
+        for part in slices(batches, limit=SMALL_SLICE_BYTES):
             columns = [pa.array([stretch]), *_describe(part, *tokenizers, digest)]
             yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in _STRETCH.split(", ")])
             stretch += 1

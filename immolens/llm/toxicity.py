@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolens.llm.labels import TRAINING_ROWS, held_out, training_rows
-from immolens.llm.words import ALNUM, hash_ranges, slices, split_words
+from immolens.llm.words import ALNUM, SMALL_SLICE_BYTES, hash_ranges, slices, split_words
 
 #: Bytes of the word beginnings that count as terms.
 STEMS = (4, 6)
@@ -101,7 +101,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS, n_term
     ``n_terms`` whose presence tells most about the label get weights."""
 
     def terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=SMALL_SLICE_BYTES):
             terms, texts = distinct_pairs(*hashed_terms(part["text"]))
             bounds = np.searchsorted(texts, np.arange(part.num_rows + 1))
             yield pa.RecordBatch.from_arrays([part["label"], pa.array(
@@ -145,7 +145,7 @@ def toxicity_scores(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         out = [np.zeros(0)]
-        for part in slices(iter([pa.RecordBatch.from_arrays([texts], names=["text"])])):
+        for part in slices(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), limit=SMALL_SLICE_BYTES):
             out.append(shared.value.scores(*shared.value.known(*hashed_terms(part["text"])), part.num_rows)[0])
         return pa.array(np.concatenate(out))
 

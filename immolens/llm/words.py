@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 
 #: Text is handled in slices of about this many bytes, which bounds a task's memory.
 SLICE_BYTES = 4 << 20
+#: Slices of this size take a quarter of that memory, and arrays of all their words fit into the processor's cache.
+SMALL_SLICE_BYTES = 1 << 20
 
 _U64 = np.uint64
 _MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], _U64)
