@@ -22,6 +22,7 @@ from immolens.plans import (
     reviews,
     sales,
     storage,
+    stored_sales,
     transactions,
     trends,
 )
@@ -31,7 +32,7 @@ from immolens.streaming import listings_stream, transactions_stream
 
 def _jobs() -> dict:
     modules = [transactions, indicators, regions, market, analytics, reviews, catalog, pages,
-               outlines, sales, storage, trends, transactions_stream, listings_stream]
+               outlines, sales, storage, stored_sales, trends, transactions_stream, listings_stream]
     jobs = {}
     for module in modules:
         for name in dir(module):
