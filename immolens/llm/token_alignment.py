@@ -38,7 +38,7 @@ BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 
 _STRETCH = ("stretch long, doc_ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
             "groups array<string>, pairs array<long>, holders array<long>, "
-            "n_linked array<int>, linked array<int>, times array<int>")
+            "n_linked array<int>, linked binary, times binary")
 _ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
 
 
@@ -190,7 +190,8 @@ def _describe(part: pa.RecordBatch, first: SpacedTokenizer, second: SpacedTokeni
     return [whole(part["doc_id"], pa.int64()), *(whole(v, pa.int64()) for v in (
         n_a, n_b, n_groups, np.bincount(doc, minlength=len(texts)))), whole(groups, pa.string()),
         whole(pairs, pa.int64()), whole(np.bincount(linked, minlength=len(pairs)), pa.int64()),
-        whole(np.bincount(doc_of_linked, minlength=len(texts)), pa.int32()), whole(linked, pa.int32()), whole(times, pa.int32())]
+        whole(np.bincount(doc_of_linked, minlength=len(texts)), pa.int32()),
+            *(pa.array([v.astype(np.int32).tobytes()], pa.binary()) for v in (linked, times))]
 
 
 def _unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,13 +250,13 @@ def align_tokens(docs: DataFrame, byte_level: str | None = None, piece_model: st
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                row = {name: batch[name][k].values for name in batch.schema.names if name not in ("stretch", "answers")}
+                row = {name: batch[name][k].values for name in ("doc_ids", "n_a", "n_b", "n_groups", "n_links", "groups", "n_linked")}
+                linked, times = (np.frombuffer(batch[name][k].as_buffer(), np.int32) for name in ("linked", "times"))
                 found = batch["answers"][k].values
                 n = np.zeros(len(row["doc_ids"]) + 1, np.int64), np.zeros(len(row["doc_ids"]) + 1, np.int64)
                 if found is not None:
                     place, count, is_best = (found.field(c).to_numpy(zero_copy_only=False) for c in ("place", "count", "is_best"))
-                    order, (linked, times, n_linked) = np.argsort(place), (row[c].to_numpy() for c in ("linked", "times", "n_linked"))
-                    bounds = np.concatenate([[0], np.cumsum(n_linked)])
+                    order, bounds = np.argsort(place), np.concatenate([[0], np.cumsum(row["n_linked"].to_numpy())])
                     n = [np.concatenate([[0], np.cumsum(values[order][linked] * times)])[bounds] for values in (is_best, count)]
                     n = [np.diff(x) for x in n]
                 else:
