@@ -106,16 +106,31 @@ def price_vs_population(dept_means: DataFrame, population: DataFrame) -> DataFra
 
 
 def paginate(df: DataFrame, page: int, size: int, order: list[str]) -> DataFrame:
-    """One-based page ``page`` of ``size`` rows in ``order``, with ``page_count``.
+    """One-based page ``page`` of ``size`` rows in ascending ``order``, with ``page_count``.
 
-    The sort keeps only the first ``page * size`` rows of each task before the
-    merge, so a page never needs the whole table in one place.
+    The columns of ``order``, which together should tell all rows apart, are dealt by range
+    and counted. The counts say which ranges hold the page, and only their rows are read in
+    full and sorted, so a page far back costs about as much as the first one.
     """
     if page < 1 or size < 1:
         raise ValueError("page and size start at 1")
-    total = df.select(F.count(F.lit(1))).scalar()
-    rows = df.orderBy(*order).offset((page - 1) * size).limit(size)
-    return rows.withColumn("page_count", F.ceil(total / F.lit(size)).cast("int"))
+    key = F.struct(*order)
+    ranges = df.select(*order).repartitionByRange(*order).withColumn("__range", F.spark_partition_id()).groupBy("__range").agg(
+        F.count("*").alias("n"), F.min(key).alias("low"), F.max(key).alias("high")).orderBy("__range").collect()
+    begin, before, held = (page - 1) * size, 0, []
+    for r in ranges:
+        if before < begin + size and before + r.n > begin:
+            held.append((before, r.low, r.high))
+        before += r.n
+    pages = F.lit(-(-before // size)).cast("int").alias("page_count")
+    if not held:
+        return df.select("*", pages).limit(0)
+    (skipped, low, _), (_, _, high) = held[0], held[-1]
+    low_key, high_key = (F.struct(*(F.lit(v).cast(df.schema[c].dataType).alias(c) for c, v in zip(order, end))) for end in (low, high))
+    within = (key >= low_key) & (key <= high_key)
+    if low[0] is not None:  # said of a plain column, the scan can skip files by it
+        within &= F.col(order[0]).between(F.lit(low[0]), F.lit(high[0]))
+    return df.where(within).orderBy(*order).offset(begin - skipped).limit(size).select("*", pages)
 
 
 def summary_page(summary: DataFrame, page: int = 2, size: int = 10) -> DataFrame:

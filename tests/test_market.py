@@ -127,6 +127,15 @@ def test_page_past_end_is_empty(spark, small_dir):
     assert mk.summary_page(summary, 1000, 10).count() == 0
 
 
+def test_far_page_reads_its_own_range(spark):
+    rows = spark.range(5000).selectExpr("CASE WHEN id % 5 > 0 THEN id % 50 END AS k", "id", "'text' AS other")
+    page = mk.paginate(rows, 90, 50, ["k", "id"])
+    expected = sorted(((None if i % 5 == 0 else i % 50, i) for i in range(5000)), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    assert [(r.k, r.id) for r in page.collect()] == expected[4450:4500] and page.first().page_count == 100
+    first = mk.paginate(rows, 1, 50, ["k", "id"]).collect()
+    assert [(r.k, r.id) for r in first] == expected[:50]
+
+
 @pytest.mark.parametrize("job,sql", [
     (mk.run_price_box_by_type, mk.PRICE_BOX_BY_TYPE_SQL),
     (mk.run_market_kpis, mk.MARKET_KPIS_SQL),

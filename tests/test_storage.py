@@ -62,6 +62,7 @@ def test_jdbc_export_round_trip(spark, small_dir):
     back = st.run_export_transactions_jdbc(spark, small_dir)
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in src.schema]
     assert _rows(back) == _rows(src)
+    assert back.rdd.getNumPartitions() > 1  # ranges of ids are read side by side
 
 
 def test_processed_parquet_keeps_text(spark, small_dir):
