@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolens.llm.tokens import WordTokenizer
+from immolens.llm.tokens import WordTokenizer, distinct_hashes
 from immolens.llm.words import SMALL_SLICE_BYTES, Words, list_column, ranges, slices, split_words
 from immolens.session import materialize
 
@@ -75,9 +75,25 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray, piece: int = PIECE_ENDS) ->
     return at_a[~both], at_b[~both], at_a[both] - 1, at_b[both]
 
 
+def spaced_pieces(texts: pa.Array) -> Words:
+    """Texts cut wherever a space follows a printable ASCII character."""
+    whole = split_words(texts, np.ones(256, np.uint8))
+    if not len(whole.starts):
+        return whole
+    data = whole.data
+    begins = np.zeros(len(data), bool)
+    begins[1:] = (data[1:] == 32) & (data[:-1] > 32) & (data[:-1] < 127)
+    begins[whole.starts] = True
+    starts = np.flatnonzero(begins)
+    bounds = np.append(whole.starts, len(data))[whole.first]
+    return Words(data, starts, np.append(starts[1:], len(data)), np.searchsorted(starts, bounds))
+
+
 class SpacedTokenizer(WordTokenizer):
-    """Encodes texts that begin with a space, for tokenizers whose tokens hold spaces only at their
-    beginning: a text can be cut where a space follows a printable ASCII character."""
+    """Encodes texts that begin with a space, piece by piece (see :func:`spaced_pieces`), for tokenizers
+    whose tokens hold spaces only at their beginning."""
+
+    cached_words = CACHED_PIECES
 
     def __init__(self, plain: Callable[[list[str]], list[list[int]]], token_bytes: list[bytes]):
         self._plain = plain
@@ -86,21 +102,9 @@ class SpacedTokenizer(WordTokenizer):
         self._starts = np.cumsum(self.sizes) - self.sizes
         self._forget()
 
-    def _words(self, texts: pa.Array) -> Words:
-        whole = split_words(texts, np.ones(256, np.uint8))
-        if not len(whole.starts):
-            return whole
-        data = whole.data
-        cut = np.flatnonzero((data[1:] == 32) & (data[:-1] > 32) & (data[:-1] < 127)) + 1
-        starts = np.union1d(whole.starts, cut)
-        bounds = np.append(whole.starts, len(data))[whole.first]
-        return Words(data, starts, np.append(starts[1:], len(data)), np.searchsorted(starts, bounds))
-
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def tokens(self, pieces: Words, hashes: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and how many each has."""
-        if len(self._hashes) > CACHED_PIECES:
-            self._forget()
-        ids, counts = self.encode(texts, 0)
+        ids, counts = self.encode_words(pieces, hashes, 0)
         inner = np.ones(len(ids), bool)
         inner[np.cumsum(counts) - 1] = False
         return ids[inner].astype(np.int64), counts - 1
@@ -149,13 +153,14 @@ def _group_texts(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.nd
     ids[np.arange(len(a)) + np.repeat(ends_b - in_b, in_a)] = a
     ids[np.arange(len(b)) + np.repeat(ends_a, in_b)] = b
     comma[ends_a + ends_b - in_b - 1], comma[ends_a + ends_b - 1] = ord("|"), ord(";")
-    digits = np.searchsorted(10 ** np.arange(1, 10), ids, "right") + 1
+    vocabulary = np.arange(ids.max(initial=0) + 1)
+    digits = (np.searchsorted(10 ** np.arange(1, 10), vocabulary, "right") + 1)[ids]
     ends = np.cumsum(digits + 1)
     text = np.empty(int(ends[-1]) if len(ends) else 0, np.uint8)
     text[ends - 1] = comma
     for k in range(int(digits.max(initial=0))):
         there = digits > k
-        text[ends[there] - 2 - k] = ids[there] // 10 ** k % 10 + ord("0")
+        text[ends[there] - 2 - k] = (vocabulary // 10 ** k % 10 + ord("0")).astype(np.uint8)[ids[there]]
     text = text.tobytes()
     bounds = np.concatenate([[0], ends])[np.concatenate([[0], ends_a + ends_b])[np.concatenate([[0], np.cumsum(groups)])]]
     return [text[x:max(y - 1, x)] for x, y in zip(bounds, bounds[1:])]
@@ -165,8 +170,10 @@ def _describe(part: pa.RecordBatch, first: SpacedTokenizer, second: SpacedTokeni
     """Columns of ``_STRETCH`` after the first one for some texts."""
     texts = pc.fill_null(part["text"].cast(pa.string()), "")
     texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
-    (a, n_a), (b, n_b) = first.tokens(texts), second.tokens(texts)
-    sizes, data = pc.binary_length(texts).to_numpy(), split_words(texts, np.ones(256, np.uint8)).data
+    pieces = spaced_pieces(texts)
+    hashes = distinct_hashes(pieces)
+    (a, n_a), (b, n_b) = first.tokens(pieces, hashes), second.tokens(pieces, hashes)
+    sizes, data = pc.binary_length(texts).to_numpy(), pieces.data
     faithful = np.ones(len(texts), bool)
     for tokenizer, ids, counts in ((first, a, n_a), (second, b, n_b)):
         doc = np.repeat(np.arange(len(texts)), counts)

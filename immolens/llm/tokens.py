@@ -27,9 +27,16 @@ def tokenizer_json(path: str | None = None) -> str:
         return f.read()
 
 
+def distinct_hashes(words: Words) -> tuple[np.ndarray, ...]:
+    """The distinct hashes of words in order, a word that has each one, and the place of each word's hash among them."""
+    return np.unique(words.hashes(), return_index=True, return_inverse=True)
+
+
 class WordTokenizer:
     """Encodes texts with a tokenizer that drops white space."""
 
+    cached_words = CACHED_WORDS
+
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         from tokenizers import Tokenizer
@@ -73,10 +80,14 @@ class WordTokenizer:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, each followed by ``end_id``, and how many each has.
         A null text counts as empty."""
-        if len(self._hashes) > CACHED_WORDS:
-            self._forget()
         words = self._words(texts)
-        distinct, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        return self.encode_words(words, distinct_hashes(words), end_id)
+
+    def encode_words(self, words: Words, hashes: tuple[np.ndarray, ...], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Same as :meth:`encode`, for texts that are already split, with :func:`distinct_hashes` of their words."""
+        if len(self._hashes) > self.cached_words:
+            self._forget()
+        distinct, first, which = hashes
         at = np.searchsorted(self._hashes, distinct)
         new = np.append(self._hashes, np.uint64(0))[at] != distinct
         new[at == len(self._hashes)] = True
@@ -87,8 +98,8 @@ class WordTokenizer:
         slot = self._slots[at][which]
         sizes = self._ends[slot + 1] - self._ends[slot]
         before = np.concatenate([[0], np.cumsum(sizes)])[words.first]
-        ends = before[1:] + np.arange(len(texts))
-        out = np.full(int(before[-1]) + len(texts), end_id, np.uint32)
+        ends = before[1:] + np.arange(len(words.first) - 1)
+        out = np.full(int(before[-1]) + len(ends), end_id, np.uint32)
         inner = np.ones(len(out), bool)
         inner[ends] = False
         out[inner] = self._ids[ranges(self._ends[slot], sizes)]
