@@ -1,9 +1,10 @@
 """Best-fit packing of tokenised documents into sequences of a fixed length.
 
 Documents and gaps are kept in order of size. In each round the longest documents
-that are left go to the smallest gaps that hold them; where more documents than
-gaps meet, their rank decides, and the rest goes on to the next larger gap or opens
-new sequences. Then the gaps shrink, and the next round begins. Documents of one
+that are left go to the smallest gaps that hold them, as many into each as fit; where
+more documents than gaps meet, their rank decides, and the rest goes on to the next
+larger gap or opens new sequences. Then the gaps shrink, and the next round begins.
+The result has as many sequences as placing the documents one by one. Documents of one
 length are interchangeable, so rounds need only the number of documents of each
 length: at most as many figures as a sequence has tokens, whatever the corpus.
 The documents themselves are ranked and placed where they are.
@@ -40,23 +41,26 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> np.ndarray:
         rank, left = 0, counts[length]
         while left:
             k = bisect.bisect_left(sizes, length)
+            gap = sizes[k] if k < len(sizes) else capacity
+            # What an item leaves of the smallest gap is smaller still, so the next one goes there too while it fits.
+            each = min(gap // length, left)
+            n = left // each
             if k < len(sizes):
-                gap = sizes[k]
                 first, there = gaps[gap].pop()
-                if there > left:
-                    gaps[gap].append((first + left, there - left))
+                n = min(n, there)
+                if there > n:
+                    gaps[gap].append((first + n, there - n))
                 if not gaps[gap]:
                     del gaps[gap], sizes[k]
             else:
-                gap, first, there = capacity, opened, left
-                opened += left
-            n = min(left, there)
-            rows.append((length, rank, first, capacity - gap))
-            if gap > length:
-                if gap - length not in gaps:
-                    bisect.insort(sizes, gap - length)
-                gaps[gap - length].append((first, n))
-            rank, left = rank + n, left - n
+                first, opened = opened, opened + n
+            rows += [(length, rank + n * turn, first, capacity - gap + length * turn) for turn in range(each)]
+            rest = gap - each * length
+            if rest:
+                if rest not in gaps:
+                    bisect.insort(sizes, rest)
+                gaps[rest].append((first, n))
+            rank, left = rank + n * each, left - n * each
     return np.array(sorted(rows), np.int64).reshape(-1, 4)
 
 
