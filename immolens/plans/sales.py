@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolens.functions import normalize_headers, pad_code, parse_day_first, parse_decimal, unit_price
@@ -15,9 +17,18 @@ from immolens.sources.landing import PAGES, SALES, read_landed
 from immolens.sources.tables import write_table
 
 ABERRANT_TABLE = "aberrant_sales"
-#: What the lines of one sale have in common.
-SALE_KEYS = ("no_disposition", "date_mutation", "nature_mutation", "valeur_fonciere", "no_voie", "b_t_q",
-             "type_de_voie", "code_voie", "voie", "code_commune")
+#: What the lines of one sale have in common, besides date, nature, value and commune.
+PLACE_COLUMNS = ("no_disposition", "no_voie", "b_t_q", "type_de_voie", "code_voie", "voie")
+
+
+def fingerprint(columns: Sequence[str]) -> Column:
+    """128 bits of the SHA-256 of several text columns; NULL agrees with NULL alone.
+
+    Where wide columns only tell rows apart, these 16 bytes are shuffled in their place. That two of a
+    billion different rows agree has a chance of about one in 10 ** 21.
+    """
+    parts = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]
+    return F.unhex(F.substring(F.sha2(F.concat(*parts), 256), 1, 32))
 
 
 def sales_from_lines(raw: DataFrame) -> DataFrame:
@@ -26,21 +37,21 @@ def sales_from_lines(raw: DataFrame) -> DataFrame:
     The sales file repeats a sale's value on each of its lines. Repeated lines count
     once; lines without a date or a value are dropped.
     """
-    lines = normalize_headers(raw).dropDuplicates()
+    lines = normalize_headers(raw)
     dept = pad_code("code_departement", 2)
     commune = F.col("code_commune")
     lines = lines.select(
-        *[F.col(c) for c in SALE_KEYS if c not in ("date_mutation", "valeur_fonciere", "code_commune")],
-        parse_day_first("date_mutation").alias("date_mutation"),
+        parse_day_first("date_mutation").alias("date_mutation"), "nature_mutation",
         parse_decimal("valeur_fonciere", to="decimal(12,2)").alias("valeur_fonciere"),
         F.concat(dept, F.lpad(commune, F.greatest(F.length(commune), 5 - F.length(dept)), "0")).alias("code_commune"),
-        dept.alias("dept"), "type_local",
+        dept.alias("dept"), (F.col("type_local") == "Maison").alias("maison"), (F.col("type_local") == "Appartement").alias("appartement"),
         parse_decimal("surface_reelle_bati", to="decimal(10,2)").alias("area"),
-    ).where("date_mutation is not null and valeur_fonciere is not null")
-    sales = lines.groupBy(*SALE_KEYS).agg(
+        fingerprint(PLACE_COLUMNS).alias("place"), fingerprint(lines.columns).alias("line"),
+    ).where("date_mutation is not null and valeur_fonciere is not null").distinct()
+    sales = lines.groupBy("place", "date_mutation", "nature_mutation", "valeur_fonciere", "code_commune").agg(
         F.min("dept").alias("dept"), F.count("*").alias("nb_lignes"),
-        F.count_if(F.col("type_local") == "Maison").alias("nb_maisons"),
-        F.count_if(F.col("type_local") == "Appartement").alias("nb_appartements"),
+        F.count_if("maison").alias("nb_maisons"),
+        F.count_if("appartement").alias("nb_appartements"),
         F.coalesce(F.sum("area"), F.lit(0)).cast("double").alias("surface_bati"))
     return sales.select(
         "date_mutation", "nature_mutation", "valeur_fonciere", "code_commune", "dept", "nb_lignes", "nb_maisons",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import statistics
 
 from immolens.plans import sales
@@ -21,6 +22,20 @@ def test_lines_of_a_sale_come_together(spark):
                   for r in got) == [("01053", "01", 3, 1, 1, 100.0, 2000.0), ("97105", "971", 1, 0, 0, 0.0, None)]
 
 
+def test_wide_columns_of_sale_lines_are_not_shuffled(spark, small_dir):
+    plan = sales.run_sales_from_lines(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    shuffled = re.findall(r"hashpartitioning\((.*), \d+\)", plan)
+    assert len(shuffled) == 2
+    assert not any(re.search(r"\b(voie|section|no_plan|nature_culture|surface_terrain)#", keys) for keys in shuffled)
+
+
+def test_fingerprints_agree_only_for_equal_columns(spark):
+    rows = [("a", "b"), ("ab", ""), ("", "ab"), ("ab", None), (None, "ab"), ("-", "ab"), ("1:a", "b"), (None, None), ("", "")]
+    found = spark.createDataFrame(rows + rows, "x string, y string").select(sales.fingerprint(["x", "y"]).alias("f")).collect()
+    assert len({bytes(r.f) for r in found}) == len(rows)
+    assert all(len(r.f) == 16 for r in found)
+
+
 def test_outliers_are_set_aside(spark, medium_dir):
     by_dept = {}
     for r in sales.run_sales_from_lines(spark, medium_dir).where("prix_m2 is not null").collect():
