@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from immolens.session import materialize, release
+
 ENCODINGS = {"latin1": "ISO-8859-1", "latin-1": "ISO-8859-1", "utf-8-sig": "UTF-8", "utf8": "UTF-8"}
 
 
@@ -97,20 +99,28 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def write_single_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as exactly one headed CSV file (a download), replacing an earlier one.
 
-    The rows are computed in parallel and only the final write runs as one
-    task. Returns the path of the written file.
+    The rows are computed in parallel and stored by column, well compressed, so that
+    the one task that writes the file has little to read. Returns the path of the written file.
     """
     from immolens.sources.tables import list_files
 
-    csv_writer(df.repartition(1)).csv(path)
+    rows = materialize(df, compression="zstd")
+    csv_writer(rows.coalesce(1)).csv(path)
+    release(rows)
     files = [f for f in list_files(df.sparkSession, path) if f.endswith(".csv")]
     return files[0] if files else path
 
 
 def read_csv_with_schema(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV written by :func:`csv_writer` back with its schema."""
+    """Read CSV written by :func:`csv_writer` back with its schema.
+
+    Several tasks share a large file, unless a text in it holds a line break: such a file can't be split.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    # A line that ends inside a quoted field has an odd number of quotes.
+    broken = lines.where(F.col("value").contains("\r") | (F.regexp_count("value", F.lit('"')) % 2 == 1))
     return (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8")
-            .option("escape", '"').option("multiLine", True)
+            .option("escape", '"').option("multiLine", not broken.isEmpty())
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("dateFormat", "yyyy-MM-dd").option("mode", "FAILFAST").csv(path))
 

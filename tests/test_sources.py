@@ -62,6 +62,22 @@ def test_csv_round_trip(spark):
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
 
 
+def test_large_csv_is_read_back_by_several_tasks(spark):
+    # made-up texts; the last one has a line break, which only a reader of the whole file gets right
+    df = spark.range(2000).selectExpr("id", """concat('a "quoted", text ', id) AS t""")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        for rows, split in ((df, True), (df.union(spark.createDataFrame([(2000, "two\nlines")], df.schema)), False)):
+            path = os.path.join(tempfile.mkdtemp(prefix="src-"), "out")
+            delimited.write_single_csv(rows, path)
+            back = delimited.read_csv_with_schema(spark, path, rows.schema)
+            assert (back.rdd.getNumPartitions() > 1) == split
+            assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_csv_to_parquet_keeps_text(spark):
     d = tempfile.mkdtemp(prefix="src-")
     _write(os.path.join(d, "a.csv"), "code,population\n01,650000\n")
