@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from immolens.llm.components import connected_components
-from immolens.llm.words import SPACED, gram_hashes, gram_starts, grouped, list_column, mix, ranges, slices, split_words
+from immolens.llm.words import SMALL_SLICE_BYTES, SPACED, gram_hashes, gram_starts, grouped, list_column, mix, ranges, slices, split_words
 from immolens.session import materialize
 
 #: N-grams in one prefix tree; larger groups are compared block by block.
@@ -221,29 +221,35 @@ def similar_sets(sets: list[np.ndarray], percent: int, every: bool = False) -> l
     return tree.links
 
 
+def described_sets(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Each row's doc_id, number of shingles, and hashes of the whole shingle set and of its parts.
+
+    The arrays at work are many times as large as a slice's text, so slices are small.
+    """
+    for part in slices(batches, limit=SMALL_SLICE_BYTES):
+        grams, counts = gram_sets(part["text"], size)
+        bounds = np.concatenate([[0], np.cumsum(counts)])
+        sums = np.concatenate([np.zeros(1, _U64), np.cumsum(mix(grams))])
+        whole = mix(sums[bounds[1:]] - sums[bounds[:-1]] + counts.astype(_U64))
+        found, owner = signatures(grams, counts, percent)
+        # Of equal sets in a slice, one brings the signatures.
+        known = np.flatnonzero(pc.is_valid(part["doc_id"]).to_numpy(zero_copy_only=False))
+        bringing = np.zeros(part.num_rows, bool)
+        bringing[known[np.unique(whole[known], return_index=True)[1]]] = True
+        found, owner = found[bringing[owner]], owner[bringing[owner]]
+        order = np.argsort(owner, kind="stable")
+        yield pa.RecordBatch.from_arrays([
+            part["doc_id"], pa.array(counts), pa.array(whole.view(np.int64)),
+            list_column(found[order].view(np.int64), np.bincount(owner, minlength=part.num_rows), pa.int64()),
+        ], names=["doc_id", "n_shingles", "whole", "signatures"])
+
+
 def _linked_sets(docs: DataFrame, size: int, percent: int, every: bool) -> tuple[DataFrame, DataFrame]:
     """Each row's shingle set (doc_id, n_shingles, whole: the set's hash), and links between sets (a, b)."""
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            grams, counts = gram_sets(part["text"], size)
-            bounds = np.concatenate([[0], np.cumsum(counts)])
-            sums = np.concatenate([np.zeros(1, _U64), np.cumsum(mix(grams))])
-            whole = mix(sums[bounds[1:]] - sums[bounds[:-1]] + counts.astype(_U64))
-            found, owner = signatures(grams, counts, percent)
-            # Of equal sets in a batch, one brings the signatures.
-            known = np.flatnonzero(pc.is_valid(part["doc_id"]).to_numpy(zero_copy_only=False))
-            bringing = np.zeros(part.num_rows, bool)
-            bringing[known[np.unique(whole[known], return_index=True)[1]]] = True
-            found, owner = found[bringing[owner]], owner[bringing[owner]]
-            order = np.argsort(owner, kind="stable")
-            yield pa.RecordBatch.from_arrays([
-                part["doc_id"], pa.array(counts), pa.array(whole.view(np.int64)),
-                list_column(found[order].view(np.int64), np.bincount(owner, minlength=part.num_rows), pa.int64()),
-            ], names=["doc_id", "n_shingles", "whole", "signatures"])
-
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    described = materialize(docs.mapInArrow(describe, "doc_id long, n_shingles long, whole long, signatures array<long>"))
+    described = materialize(docs.mapInArrow(
+        lambda batches: described_sets(batches, size, percent), "doc_id long, n_shingles long, whole long, signatures array<long>"))
     usable = described.where("n_shingles > 0 and doc_id is not null")
     # From here on, equal sets are one: they go by their hash. In each size class they are a node of their own.
     met = usable.select("whole", "n_shingles", F.explode("signatures").alias("signature")).repartition("signature").distinct()
@@ -267,7 +273,7 @@ def _linked_sets(docs: DataFrame, size: int, percent: int, every: bool) -> tuple
             "whole", F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")))).distinct())
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=SMALL_SLICE_BYTES):
             grams, counts = gram_sets(part["text"], size)
             sets = list_column(grams.view(np.int64), counts, pa.int64())
             doc = pc.list_parent_indices(part["trees"])

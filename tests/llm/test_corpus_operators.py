@@ -6,8 +6,10 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +67,20 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
         assert got == {i: (len(s), _root(parent, i)) for i, s in sets.items()}
 
 
+def test_shingle_sets_take_little_memory():
+    draw = random.Random(3)
+    texts = [" ".join(f"w{draw.randrange(50_000)}" for _ in range(300)) for _ in range(2500)]  # 5 MB of made-up text
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    tracemalloc.start()
+    try:
+        found = sum(part.num_rows for part in jaccard_join.described_sets(iter([batch]), 5, 80))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == len(texts)
+    assert peak < 40e6
+
+
 def test_groups_keep_repeated_rows_once(spark):
     rows = [(1, "a b c"), (1, "a b c"), (2, "a b c"), (None, "x y"), (None, "x y"), (None, "z"), (3, None), (3, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
