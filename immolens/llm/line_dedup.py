@@ -22,15 +22,20 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from immolens.llm.words import SMALL_SLICE_BYTES, slices
 from immolens.session import materialize
 
 _WORD = r"[^\x20\x09-\x0D]"
 #: What tells documents apart and orders them: the id, and for texts with the same id a hash of the text.
 _DOC = "struct<doc_id:long,text:long>"
+_RUNS = pa.list_(pa.struct([("run", pa.int64()), ("left", pa.list_(pa.int32()))]))
+#: Documents whose runs are described at once: as Python objects they take many times the memory of their columns.
+DESCRIBED_ROWS = 256
 
 
 def _doc() -> Column:
@@ -143,6 +148,19 @@ def shortest_runs(at: Sequence[int], chars: Sequence[int], min_chars: int) -> li
     return sorted(out)
 
 
+def described_runs(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
+    """Adds to each document's shared lines a hash of their sequence, and their runs (see :func:`shortest_runs`)."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, DESCRIBED_ROWS):
+            part, shapes, runs = batch.slice(start, DESCRIBED_ROWS), [], []
+            for held in part["lines"]:
+                at, line, chars = (x.tolist() for x in _fields(held))
+                shapes.append(hash((*line, *(np.diff(at) == 1).tolist())))
+                runs.append([{"run": hash(tuple(line[i:j])), "left": at[i:j]} for i, j in shortest_runs(at, chars, min_chars)])
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(shapes, pa.int64()), pa.array(runs, _RUNS)],
+                                             names=["doc_id", "lines", "shape", "runs"])
+
+
 def repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     """Lines of ``docs`` (doc_id, text) that an earlier document repeats in order: doc_id (with a
     hash of the text, see ``_DOC``) and lines, the sorted numbers of the lines (from 0, not counting lines without a word).
@@ -153,22 +171,10 @@ def repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
                                    F.least(F.length("text"), F.lit(min_chars)).alias("chars")))
     shared = each.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
 
-    run_type = pa.list_(pa.struct([("run", pa.int64()), ("left", pa.list_(pa.int32()))]))
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shapes, runs = [], []
-            for held in batch["lines"]:
-                at, line, chars = (x.tolist() for x in _fields(held))
-                shapes.append(hash((*line, *(np.diff(at) == 1).tolist())))
-                runs.append([{"run": hash(tuple(line[i:j])), "left": at[i:j]} for i, j in shortest_runs(at, chars, min_chars)])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shapes, pa.int64()), pa.array(runs, run_type)],
-                                             names=["doc_id", "lines", "shape", "runs"])
-
     lines = materialize(each.join(shared.select("line"), "line").groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.struct("at", "line", "chars"))).alias("lines")).mapInArrow(
-        describe, f"doc_id {_DOC}, lines array<struct<at:int,line:long,chars:int>>, shape long, "
-                  "runs array<struct<run:long,left:array<int>>>"))
+        lambda batches: described_runs(batches, min_chars),
+        f"doc_id {_DOC}, lines array<struct<at:int,line:long,chars:int>>, shape long, runs array<struct<run:long,left:array<int>>>"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,20 +218,28 @@ def repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     return functools.reduce(DataFrame.union, found).groupBy("doc_id").agg(F.array_sort(F.collect_set("at")).alias("lines"))
 
 
-@F.arrow_udf(StringType())
-def _drop_lines(texts: pa.Array, gone: pa.Array) -> pa.Array:
+def cut_lines(texts: pa.Array, gone: pa.Array) -> pa.Array:
     """Texts without the given lines; lines without a word are kept but not counted."""
-    out = texts.to_pylist()
-    for k in np.flatnonzero(gone.is_valid().to_numpy(zero_copy_only=False)):
-        drop, at, kept, words = set(gone[k].as_py()), 0, [], False
-        for line in out[k].split("\n"):
-            counts = bool(line.strip(" \t\n\x0b\f\r"))
-            if not counts or at not in drop:
-                kept.append(line)
-                words |= counts
-            at += counts
-        out[k] = "\n".join(kept) if words else ""
-    return pa.array(out, pa.string())
+    out = [pa.array([], pa.string())]
+    for part in slices(iter([pa.RecordBatch.from_arrays([texts, gone], names=["text", "gone"])]), limit=SMALL_SLICE_BYTES):
+        cut = part["gone"].is_valid()
+        left = []
+        for text, lines in zip(part["text"].filter(cut), part["gone"].filter(cut)):
+            drop, at, kept, words = set(lines.as_py()), 0, [], False
+            for line in text.as_py().split("\n"):
+                counts = bool(line.strip(" \t\n\x0b\f\r"))
+                if not counts or at not in drop:
+                    kept.append(line)
+                    words |= counts
+                at += counts
+            left.append("\n".join(kept) if words else "")
+        out.append(pc.replace_with_mask(part["text"].cast(pa.string()), cut, pa.array(left, pa.string())))
+    return pa.concat_arrays(out)
+
+
+#: Spark repeats a deterministic function in every filter and column that uses its result, each time with
+#: Python workers of its own.
+_cut_lines = F.arrow_udf(cut_lines, StringType()).asNondeterministic()
 
 
 def without_repeated_lines(docs: DataFrame, min_chars: int = 30, count_column: str = "n_lines_removed") -> DataFrame:
@@ -238,7 +252,7 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 30, count_column: s
     """
     gone = repeated_lines(docs, min_chars).select(F.col("doc_id").alias("__doc"), F.col("lines").alias("__lines"))
     joined = docs.join(gone.hint("shuffle_hash"), _doc() == F.col("__doc"), "left")
-    return joined.select(*(_drop_lines("text", "__lines").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns),
+    return joined.select(*(_cut_lines("text", "__lines").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns),
                          F.coalesce(F.size("__lines"), F.lit(0)).cast("long").alias(count_column))
 
 

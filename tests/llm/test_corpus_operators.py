@@ -173,6 +173,29 @@ def test_line_dedup_keeps_the_first_holder(spark):
     assert got[5] in (a, b)  # out of order: one of both lines can be aligned
 
 
+def test_lines_are_cut_once_for_all_columns(spark):
+    """A second evaluation would keep as many Python workers again in every executor."""
+    docs = spark.createDataFrame([(1, "a" * 40, "en", "x", 40), (2, "a" * 40 + "\nnew", "en", "x", 44)],
+                                 "doc_id long, text string, lang string, source string, n_chars int")
+    cut = corpus_pipeline.cut_repeated_lines(spark, docs, "")
+    plan = cut._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall("ArrowEvalPython", plan)) == 1
+    assert sorted((r.doc_id, r.text, r.n_chars) for r in cut.collect()) == [(1, "a" * 40, 40), (2, "new", 3)]
+
+
+def test_describing_runs_takes_little_memory():
+    held = [{"at": k, "line": k, "chars": 30} for k in range(20)]
+    batch = pa.record_batch({"doc_id": range(5000), "lines": [held] * 5000})
+    tracemalloc.start()
+    try:
+        found = sum(part.num_rows for part in line_dedup.described_runs(iter([batch]), 30))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 5000
+    assert peak < 5e6
+
+
 def test_line_dedup_tries_every_earlier_document(spark):
     a, b, c = (x * 40 for x in "abc")
     texts = [f"{c}\n{b}\n{a}", f"{a}\n{b}\n{c}", f"{a}\n{b}\n{c}", f"new\n{b}\n{c}"]
