listing_snapshot_stream: write few files for each fetch date

Symptom: The listing stream spent most of its JVM time on opening and creating tiny files, not on pages.
Evidence: Every parsing task wrote a file for every fetch date, and so did every task that wrote snapshots. 18,464 pages of 366 dates gave thousands of files, which five later scans read with 548 tasks each.
Fix: Parsed pages and cards are rebalanced by fetch date before they are written, and the touched crawls are read from the small index instead of the pages.
Effect: at 1 GB of input CPU 2030 -> 764 s, shuffle 0.27 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.63 GB, longest task 44 -> 32 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3474 -> 1992 s, shuffle 2.85 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 3.31 GB, longest task 106 -> 89 s, peak JVM execution memory of a task 239 -> 281 MB; with hot keys, at 1 GB of input CPU 2109 -> 692 s, shuffle 0.32 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.58 GB, longest task 47 -> 29 s, peak JVM execution memory of a task 68 -> 102 MB.

@@ -29,6 +29,7 @@ PARSED_SCHEMA = ("page_id bigint, crawl_id string, page_no int, fetched_at times
                  "run_date date")
 INDEX_SCHEMA = "crawl_id string, run_date date, ingest_batch bigint"
 BATCH_SCHEMA = PARSED_SCHEMA.replace("ingest_batch bigint, ", "")
+BATCH_INDEX_SCHEMA = INDEX_SCHEMA.replace(", ingest_batch bigint", "")
 #: Layout version of the kept progress and state; a change of layout gets new folders.
 STATE_VERSION = 3
 BATCH_COLUMN = "ingest_batch"
@@ -69,7 +70,8 @@ def refresh_snapshots(spark: SparkSession, parsed_path: str, index_path: str,
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
             if present:
-                (csv_writer(cards.sortWithinPartitions("run_date"), mode="overwrite")
+                by_date = cards.hint("rebalance", "run_date").sortWithinPartitions("run_date")
+                (csv_writer(by_date, mode="overwrite")
                  .partitionBy("run_date").csv(snapshot_path))
             empty = cards.drop("run_date").limit(0)
             for day in affected:
@@ -98,13 +100,15 @@ def extract_listings_stream(spark: SparkSession, source: str, parsed_path: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         folder = os.path.join(parsed_path, f"{BATCH_COLUMN}={batch_id}")
+        index_folder = os.path.join(index_path, f"{BATCH_COLUMN}={batch_id}")
+        # Every later step opens these files, so each date gets few of them, not one from each task.
         (parsed_listing_pages(batch).withColumn("run_date", F.to_date("fetched_at"))
+         .hint("rebalance", "run_date")
          .write.mode("overwrite").partitionBy("run_date").parquet(folder))
         written = spark.read.schema(BATCH_SCHEMA).parquet(folder)
-        (written.select("crawl_id", "run_date").distinct().write.mode("overwrite")
-         .parquet(os.path.join(index_path, f"{BATCH_COLUMN}={batch_id}")))
-        refresh_snapshots(spark, parsed_path, index_path,
-                          written.select("crawl_id").distinct(), snapshot_path, base_url)
+        written.select("crawl_id", "run_date").distinct().write.mode("overwrite").parquet(index_folder)
+        touched = spark.read.schema(BATCH_INDEX_SCHEMA).parquet(index_folder).select("crawl_id").distinct()
+        refresh_snapshots(spark, parsed_path, index_path, touched, snapshot_path, base_url)
 
     writer = (pages.writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint).outputMode("append"))

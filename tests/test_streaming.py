@@ -106,3 +106,24 @@ def test_late_empty_page_withdraws_cards(spark):
     ls.extract_listings_stream(spark, os.path.join(src, "*"), parsed, snaps, cp,
                                early.schema).awaitTermination()
     assert sorted((r[1], r[2]) for r in _snapshot_rows(spark, snaps).elements()) == [(1, 1), (1, 2)]
+
+
+def test_each_fetch_date_has_one_small_file(spark):
+    card = "<li class='c-pa-item'><i class='c-pa-price'>1 €</i><i class='c-pa-m'>1m²</i><a class='c-pa-link' href='/x'>x</a></li>"
+    html = f"<ul><li class='c-pa-list'><ul>{card}</ul></li></ul>"
+    # made-up crawls over three days: one has no name, one ends with a page without HTML, one page comes twice
+    rows = [(day * 100 + n, "u", "listings", None if n % 3 == 2 else f"c{day}-{n % 3}", n, dt.datetime(2024, 5, day, 8), 200,
+             None if n == 27 else html) for day in (1, 2, 3) for n in range(30)]
+    pages = spark.createDataFrame(rows + rows[:1], "page_id bigint, url string, site string, crawl_id string, page_no int, "
+                                  "fetched_at timestamp_ntz, http_status int, html string")
+    work = tempfile.mkdtemp(prefix="listing-files-")
+    src, parsed, snaps, cp = (os.path.join(work, x) for x in ("in", "parsed", "snaps", "cp"))
+    pages.coalesce(1).write.parquet(os.path.join(src, "a"))
+    ls.extract_listings_stream(spark, os.path.join(src, "*"), parsed, snaps, cp, pages.schema).awaitTermination()
+    for folder in (parsed, snaps):
+        files = Counter(os.path.basename(d) for d, _, names in os.walk(folder) for n in names if n.startswith("part-"))
+        assert {d: n for d, n in files.items() if d.startswith("run_date=")} == {f"run_date=2024-05-0{day}": 1 for day in (1, 2, 3)}
+    expected = Counter(tuple(r) for r in pg.listing_cards(pages).collect())
+    assert Counter(tuple(r) for r in pg.cards_from_parsed(ls.read_parsed(spark, parsed)).collect()) == expected
+    # the snapshots hold the crawls that have a name
+    assert _snapshot_rows(spark, snaps) == Counter({r: n for r, n in expected.items() if r[0] is not None})
