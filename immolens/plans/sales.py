@@ -21,13 +21,15 @@ ABERRANT_TABLE = "aberrant_sales"
 PLACE_COLUMNS = ("no_disposition", "no_voie", "b_t_q", "type_de_voie", "code_voie", "voie")
 
 
-def fingerprint(columns: Sequence[str]) -> Column:
-    """128 bits of the SHA-256 of several text columns; NULL agrees with NULL alone.
+def fingerprint(columns: Sequence[str], date: Column | None = None) -> Column:
+    """128 bits of the SHA-256 of several text columns and a date that isn't NULL; NULL agrees with NULL alone.
 
     Where wide columns only tell rows apart, these 16 bytes are shuffled in their place. That two of a
     billion different rows agree has a chance of about one in 10 ** 21.
     """
     parts = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]
+    if date is not None:
+        parts.append(date.cast("string"))
     return F.unhex(F.substring(F.sha2(F.concat(*parts), 256), 1, 32))
 
 
@@ -46,9 +48,15 @@ def sales_from_lines(raw: DataFrame) -> DataFrame:
         F.concat(dept, F.lpad(commune, F.greatest(F.length(commune), 5 - F.length(dept)), "0")).alias("code_commune"),
         dept.alias("dept"), (F.col("type_local") == "Maison").alias("maison"), (F.col("type_local") == "Appartement").alias("appartement"),
         parse_decimal("surface_reelle_bati", to="decimal(10,2)").alias("area"),
-        fingerprint(PLACE_COLUMNS).alias("place"), fingerprint(lines.columns).alias("line"),
-    ).where("date_mutation is not null and valeur_fonciere is not null").distinct()
-    sales = lines.groupBy("place", "date_mutation", "nature_mutation", "valeur_fonciere", "code_commune").agg(
+        fingerprint([*PLACE_COLUMNS, "nature_mutation"], parse_day_first("date_mutation")).alias("sale"),
+        fingerprint(lines.columns).alias("line"),
+    ).where("date_mutation is not null and valeur_fonciere is not null")
+    # Columns that a fingerprint determines are aggregated, not grouped by: jobs that don't read them then don't shuffle
+    # them. Text stays in the first grouping, since Spark would sort all lines to aggregate it.
+    distinct = lines.groupBy("line", "sale", "nature_mutation", "valeur_fonciere", "code_commune", "dept").agg(
+        *(F.max(c).alias(c) for c in ("date_mutation", "maison", "appartement", "area")))
+    sales = distinct.groupBy("sale", "valeur_fonciere", "code_commune").agg(
+        F.max("date_mutation").alias("date_mutation"), F.max("nature_mutation").alias("nature_mutation"),
         F.min("dept").alias("dept"), F.count("*").alias("nb_lignes"),
         F.count_if("maison").alias("nb_maisons"),
         F.count_if("appartement").alias("nb_appartements"),

@@ -29,6 +29,25 @@ def test_wide_columns_of_sale_lines_are_not_shuffled(spark, small_dir):
     assert not any(re.search(r"\b(voie|section|no_plan|nature_culture|surface_terrain)#", keys) for keys in shuffled)
 
 
+def test_columns_that_are_not_read_are_not_shuffled(spark, small_dir):
+    prices = sales.run_sales_from_lines(spark, small_dir).select("code_commune", "prix_m2")
+    plan = prices._jdf.queryExecution().executedPlan().toString()
+    by_line, by_sale = sorted(re.findall(r"HashAggregate\(keys=\[(.*?)\], functions=\[(.*)\]", plan), key=lambda a: "line#" not in a[0])[::2]
+    assert not re.search(r"date_mutation|maison|appartement", " ".join(by_line))
+    assert not re.search(r"date_mutation|nature_mutation|dept", " ".join(by_sale))
+
+
+def test_sales_with_missing_or_differently_written_columns(spark):
+    # made-up sale lines: one sale with its date written in two ways, one of the next day, one of another nature
+    line = ("1", "05/01/2024", None, "200000,00", None, None, None, None, None, "1", "53", None, "80")
+    rows = [line, line, (line[0], "2024-01-05", *line[2:]), (line[0], "06/01/2024", *line[2:]), (*line[:2], "", *line[3:]),
+            (*line[:9], None, None, *line[11:])]
+    got = sales.sales_from_lines(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in COLUMNS))).collect()
+    assert sorted((str(r.date_mutation), str(r.nature_mutation), str(r.code_commune), str(r.dept), r.nb_lignes, r.surface_bati) for r in got) == [
+        ("2024-01-05", "", "01053", "01", 1, 80.0), ("2024-01-05", "None", "01053", "01", 2, 160.0),
+        ("2024-01-05", "None", "None", "None", 1, 80.0), ("2024-01-06", "None", "01053", "01", 1, 80.0)]
+
+
 def test_fingerprints_agree_only_for_equal_columns(spark):
     rows = [("a", "b"), ("ab", ""), ("", "ab"), ("ab", None), (None, "ab"), ("-", "ab"), ("1:a", "b"), (None, None), ("", "")]
     found = spark.createDataFrame(rows + rows, "x string, y string").select(sales.fingerprint(["x", "y"]).alias("f")).collect()
