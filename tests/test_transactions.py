@@ -106,3 +106,14 @@ def test_figures_do_not_sort_sale_lines(spark, small_dir):
     plan = transactions.dept_price_stats(transactions.with_unit_price(
         transactions.load_sale_lines(spark, small_dir)))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 1  # the result's own order
+
+
+def test_months_are_gathered_without_their_text(spark):
+    # made-up sale lines, one without a date and one twice
+    dates = [dt.date(2024, 1, 31), dt.date(2024, 2, 1), dt.date(2024, 2, 1), dt.date(2024, 2, 29), None]
+    lines = tx.gathered_by_month(spark.createDataFrame([(d,) for d in dates], "date_mutation date"))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("date_format(") < plan.index("Exchange") and "date_format(" not in plan[plan.index("Exchange"):]
+    assert sorted((str(r.date_mutation), r.sale_month) for r in lines.collect() if r.date_mutation) == [
+        ("2024-01-31", "2024-01"), ("2024-02-01", "2024-02"), ("2024-02-01", "2024-02"), ("2024-02-29", "2024-02")]
+    assert lines.where("sale_month is null").count() == 1
